@@ -121,3 +121,117 @@ def customer_tier_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     return cur.order_status_changes(staged(spark, folder, "order_headers"))
+
+
+# --- checks and audits -------------------------------------------------------
+
+def raw_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
+    from merchlake.sources.schemas import RAW_TABLES
+    return {n: read_raw(spark, folder, n) for n in (names or RAW_TABLES)}
+
+
+def model_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Landed, staged and fact tables of one build, keyed by model name."""
+    from merchlake.plans.staging import STAGED_NAMES
+    raw = raw_tables(spark, folder)
+    st = {name: stage(name, df) for name, df in raw.items()}
+    models: dict[str, DataFrame] = dict(raw)
+    models.update({STAGED_NAMES[n]: df for n, df in st.items()})
+    models.update(fact_tables(st))
+    return models
+
+
+def fact_tables(st: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four facts from staged tables keyed by landed name."""
+    return {
+        "fct_daily_sales": marts.daily_sales(st["order_items"], st["order_headers"],
+                                             st["stores"], st["brands"]),
+        "fct_store_performance": marts.store_performance(st["order_items"],
+                                                         st["order_headers"], st["stores"],
+                                                         st["brands"]),
+        "fct_inventory_availability": marts.inventory_availability(
+            st["inventory"], st["stores"], st["products"], st["brands"]),
+        "fct_return_rates": marts.product_return_rates(st["order_items"], st["order_headers"],
+                                                       st["order_returns"], st["products"],
+                                                       st["brands"]),
+    }
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import checks
+    return checks.not_null_violations(raw_tables(spark, folder))
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import checks
+    return checks.duplicate_key_report(raw_tables(spark, folder))
+
+
+def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import checks
+    return checks.orphan_key_report(raw_tables(spark, folder))
+
+
+def accepted_values_report(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import checks
+    return checks.accepted_values_report(raw_tables(spark, folder))
+
+
+def negative_measure_report(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import checks
+    return checks.negative_measure_report(model_tables(spark, folder))
+
+
+def check_report(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import checks
+    return checks.check_report(model_tables(spark, folder))
+
+
+def audit_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import audits
+    return audits.audit_primary_keys(raw_tables(spark, folder))
+
+
+def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import audits
+    return audits.audit_foreign_keys(raw_tables(spark, folder))
+
+
+def audit_domains(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import audits
+    return audits.audit_domains(raw_tables(spark, folder))
+
+
+def audit_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import audits
+    return audits.audit_order_lines(read_raw(spark, folder, "order_items"))
+
+
+def audit_returns(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import audits
+    return audits.audit_returns(read_raw(spark, folder, "order_returns"),
+                                read_raw(spark, folder, "order_items"))
+
+
+def audit_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import audits
+    return audits.audit_inventory(read_raw(spark, folder, "inventory"))
+
+
+def audit_brand_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import audits
+    return audits.audit_brand_consistency(
+        read_raw(spark, folder, "order_items"), read_raw(spark, folder, "order_headers"),
+        read_raw(spark, folder, "stores"), read_raw(spark, folder, "products"))
+
+
+def cast_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import audits
+    return audits.cast_audit(raw_tables(spark, folder))
+
+
+def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import audits
+    return audits.quarantine_report(read_raw(spark, folder, "order_items"),
+                                    read_raw(spark, folder, "order_headers"),
+                                    read_raw(spark, folder, "products"))
