@@ -235,3 +235,34 @@ def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return audits.quarantine_report(read_raw(spark, folder, "order_items"),
                                     read_raw(spark, folder, "order_headers"),
                                     read_raw(spark, folder, "products"))
+
+
+# --- customers ---------------------------------------------------------------
+
+def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import customers
+    return customers.customer_order_summary(current_orders_of(spark, folder),
+                                            current_items_of(spark, folder),
+                                            staged(spark, folder, "order_returns"))
+
+
+def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import customers
+    return customers.customer_rfm_segments(customer_order_summary(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import customers
+    return customers.customer_cohort_retention(current_orders_of(spark, folder))
+
+
+def duplicate_customer_emails(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import customers
+    return customers.duplicate_customer_emails(current_customers_of(spark, folder))
+
+
+def return_rate_by_loyalty_tier(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import customers
+    return customers.return_rate_by_loyalty_tier(
+        current_items_of(spark, folder), current_orders_of(spark, folder),
+        staged(spark, folder, "order_returns"), current_customers_of(spark, folder))
