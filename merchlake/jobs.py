@@ -266,3 +266,113 @@ def return_rate_by_loyalty_tier(spark: SparkSession, folder: str) -> DataFrame:
     return customers.return_rate_by_loyalty_tier(
         current_items_of(spark, folder), current_orders_of(spark, folder),
         staged(spark, folder, "order_returns"), current_customers_of(spark, folder))
+
+
+# --- inventory ---------------------------------------------------------------
+
+def kept_lines_of(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans.sales import kept_lines
+    return kept_lines(current_items_of(spark, folder), current_orders_of(spark, folder))
+
+
+def latest_inventory_position(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import inventory
+    return inventory.latest_inventory_position(staged(spark, folder, "inventory"))
+
+
+def stockout_report(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import inventory
+    return inventory.stockout_report(latest_inventory_position(spark, folder))
+
+
+def inventory_snapshot_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import inventory
+    return inventory.inventory_snapshot_deltas(staged(spark, folder, "inventory"))
+
+
+def inventory_foreign_brand_stock(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import inventory
+    return inventory.inventory_foreign_brand_stock(staged(spark, folder, "inventory"),
+                                                   staged(spark, folder, "stores"),
+                                                   staged(spark, folder, "products"))
+
+
+def sell_through_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import inventory
+    return inventory.sell_through_by_quarter(kept_lines_of(spark, folder),
+                                             staged(spark, folder, "inventory"))
+
+
+def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import inventory
+    return inventory.unsold_products(staged(spark, folder, "products"),
+                                     kept_lines_of(spark, folder),
+                                     staged(spark, folder, "inventory"))
+
+
+def stores_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import inventory
+    return inventory.stores_without_sales(staged(spark, folder, "stores"),
+                                          current_orders_of(spark, folder),
+                                          current_items_of(spark, folder))
+
+
+# --- sales lines and returns -------------------------------------------------
+
+def markdown_report(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import sales
+    return sales.markdown_report(kept_lines_of(spark, folder), staged(spark, folder, "products"))
+
+
+def discount_depth_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import sales
+    return sales.discount_depth_by_category(kept_lines_of(spark, folder),
+                                            staged(spark, folder, "products"))
+
+
+def product_gross_margin(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import sales
+    return sales.product_gross_margin(kept_lines_of(spark, folder),
+                                      staged(spark, folder, "products"))
+
+
+def channel_mix_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import sales
+    return sales.channel_mix_by_store(kept_lines_of(spark, folder))
+
+
+def top_products_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import sales
+    return sales.top_products_by_brand(kept_lines_of(spark, folder),
+                                       staged(spark, folder, "products"))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import sales
+    return sales.basket_size_distribution(current_orders_of(spark, folder),
+                                          current_items_of(spark, folder))
+
+
+def return_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import sales
+    return sales.return_reason_breakdown(staged(spark, folder, "order_returns"),
+                                         staged(spark, folder, "products"))
+
+
+def return_lag_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import sales
+    return sales.return_lag_distribution(staged(spark, folder, "order_returns"),
+                                         current_orders_of(spark, folder))
+
+
+def over_returned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import sales
+    return sales.over_returned_lines(staged(spark, folder, "order_returns"),
+                                     current_items_of(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import sales
+    return sales.late_arrival_report(staged(spark, folder, "order_headers"),
+                                     staged(spark, folder, "order_items"),
+                                     staged(spark, folder, "order_returns"))
