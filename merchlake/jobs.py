@@ -376,3 +376,80 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return sales.late_arrival_report(staged(spark, folder, "order_headers"),
                                      staged(spark, folder, "order_items"),
                                      staged(spark, folder, "order_returns"))
+
+
+# --- time series over current daily sales --------------------------------------
+
+def current_daily_sales_of(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import timeseries
+    return timeseries.current_daily_sales(current_items_of(spark, folder),
+                                          current_orders_of(spark, folder),
+                                          staged(spark, folder, "stores"),
+                                          staged(spark, folder, "brands"))
+
+
+def daily_sales_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import timeseries
+    return timeseries.daily_sales_running_totals(current_daily_sales_of(spark, folder))
+
+
+def daily_sales_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import timeseries
+    return timeseries.daily_sales_moving_average(current_daily_sales_of(spark, folder))
+
+
+def week_over_week_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import timeseries
+    return timeseries.week_over_week_sales(current_daily_sales_of(spark, folder))
+
+
+def daily_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import timeseries
+    return timeseries.daily_sales_calendar(current_daily_sales_of(spark, folder))
+
+
+def store_sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import timeseries
+    return timeseries.store_sales_anomalies(kept_lines_of(spark, folder))
+
+
+def monthly_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import timeseries
+    return timeseries.monthly_sales_rollup(kept_lines_of(spark, folder),
+                                           staged(spark, folder, "stores"))
+
+
+# --- sketches and samples ------------------------------------------------------
+
+def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import approx
+    return approx.approx_distinct_customers_daily(current_orders_of(spark, folder),
+                                                  staged(spark, folder, "stores"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import approx
+    return approx.approx_order_value_quantiles(current_orders_of(spark, folder),
+                                               current_items_of(spark, folder))
+
+
+def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import approx
+    return approx.heavy_hitter_products(kept_lines_of(spark, folder))
+
+
+def stratified_order_sample(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import approx
+    return approx.stratified_order_sample(current_orders_of(spark, folder))
+
+
+# --- market baskets --------------------------------------------------------------
+
+def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import baskets
+    return baskets.product_pair_affinity(kept_lines_of(spark, folder))
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import baskets
+    return baskets.frequent_itemsets(kept_lines_of(spark, folder))
