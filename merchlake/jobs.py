@@ -453,3 +453,68 @@ def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import baskets
     return baskets.frequent_itemsets(kept_lines_of(spark, folder))
+
+
+# --- whole builds, publishing and incremental maintenance ----------------------
+
+def _new_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    import uuid
+    from merchlake.session import fresh_folder
+    return f"{label}_{uuid.uuid4().hex[:10]}", fresh_folder(spark, label)
+
+
+def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import build
+    database, location = _new_database(spark, "raw_build")
+    return build.load_raw_tables(spark, folder, database, location)
+
+
+def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import build
+    database, location = _new_database(spark, "staging_build")
+    build.load_raw_tables(spark, folder, database, location)
+    return build.publish_staging_views(spark, database)
+
+
+def checked_build(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import build
+    database, location = _new_database(spark, "checked_build")
+    return build.checked_build(spark, folder, database, location)
+
+
+def publish_daily_sales_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import build
+    from merchlake.session import fresh_folder
+    return build.publish_daily_sales_partitions(daily_sales(spark, folder),
+                                                fresh_folder(spark, "daily_sales_by_month"))
+
+
+def incremental_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import build
+    from merchlake.session import fresh_folder
+    orders = staged(spark, folder, "order_headers")
+    items = staged(spark, folder, "order_items")
+    ends = build.monthly_batch_ends(orders, items, months=6)
+    return build.incremental_daily_sales(spark, orders, items, staged(spark, folder, "stores"),
+                                         staged(spark, folder, "brands"),
+                                         fresh_folder(spark, "incremental_daily_sales"), ends)
+
+
+def stream_order_items_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.session import fresh_folder
+    from merchlake.streaming import ingest
+    state = fresh_folder(spark, "line_ingest")
+    ingest.run_line_ingest(spark, ingest.line_stream(spark, folder), state)
+    ingest.publish_ingest_outputs(spark, state)
+    return ingest.current_clean_lines(spark, state)
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.session import fresh_folder
+    from merchlake.streaming import daily, ingest
+    state = fresh_folder(spark, "stream_daily_sales")
+    daily.run_stream_daily_sales(spark, ingest.line_stream(spark, folder),
+                                 current_orders_of(spark, folder),
+                                 staged(spark, folder, "stores"), staged(spark, folder, "brands"),
+                                 state)
+    return daily.stream_daily_table(spark, state)

@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_at") -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order_col``.
+def latest_by(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_at",
+              earliest: bool = False) -> DataFrame:
+    """One row per ``keys``: the row with the greatest ``order_col`` (smallest with
+    ``earliest``).
 
     Ties on ``order_col`` must be identical rows; any of them is returned.
     Column order is kept.
     """
     keys = list(keys)
+    pick = F.min_by if earliest else F.max_by
     others = [c for c in df.columns if c not in keys]
     picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_latest")))
+              .agg(pick(F.struct(*others), F.col(order_col)).alias("_latest")))
     return picked.select(*keys, "_latest.*").select(*df.columns)
 
 

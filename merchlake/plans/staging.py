@@ -83,15 +83,18 @@ def staging_select_sql(table: str, source: str) -> str:
     return f"SELECT *, {extra} FROM ({inner}) typed"
 
 
-def stage(table: str, raw: DataFrame) -> DataFrame:
-    """Stage one landed table (given by its landed name)."""
-    typed = raw.selectExpr(*STAGE_EXPRESSIONS[table])
+def stage(table: str, raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stage one landed table (given by its landed name).
+
+    ``keep`` names extra columns of ``raw`` carried unchanged after the staged ones.
+    """
+    typed = raw.selectExpr(*STAGE_EXPRESSIONS[table], *keep)
     derived = DERIVED_EXPRESSIONS.get(table)
     if not derived:
         return typed
     typed = typed.selectExpr("*", *[f"{expr} AS {name}" for name, expr in derived])
     cols = _OUTPUT_ORDER.get(table)
-    return typed.select(*cols) if cols else typed
+    return typed.select(*cols, *keep) if cols else typed
 
 
 def stage_brands(raw: DataFrame) -> DataFrame:
