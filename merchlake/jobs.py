@@ -518,3 +518,35 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
                                  staged(spark, folder, "stores"), staged(spark, folder, "brands"),
                                  state)
     return daily.stream_daily_table(spark, state)
+
+
+# --- models ----------------------------------------------------------------------
+
+def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of the return-risk classifier (with its held-out AUC)."""
+    from merchlake.learning import models
+    _, predictions, _ = models.return_risk_model(
+        kept_lines_of(spark, folder), current_orders_of(spark, folder),
+        staged(spark, folder, "order_returns"), staged(spark, folder, "products"),
+        staged(spark, folder, "stores"), customer_tier_history(spark, folder))
+    return predictions
+
+
+def customer_segments_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.learning import models
+    feats = models.customer_features(current_items_of(spark, folder),
+                                     current_orders_of(spark, folder),
+                                     staged(spark, folder, "order_returns"))
+    return models.customer_segments(feats)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.learning import models
+    return models.product_recommendations(kept_lines_of(spark, folder),
+                                          staged(spark, folder, "products"))
+
+
+def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.learning import models
+    return models.weekly_demand_forecast(models.weekly_sales(kept_lines_of(spark, folder)),
+                                         latest_inventory_position(spark, folder))
