@@ -19,3 +19,22 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -
     """``dim`` marked for broadcast when it holds at most ``max_rows`` rows."""
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
+
+
+def broadcast_all_if_small(frames: dict, max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict:
+    """``broadcast_if_small`` for many DataFrames with a single counting job.
+
+    Each frame is counted up to ``max_rows + 1`` rows inside one union, so the
+    size proofs of all dimensions cost one small job instead of one each.
+    """
+    if not frames:
+        return {}
+    keys = list(frames)
+    parts = None
+    for i, k in enumerate(keys):
+        part = frames[k].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")) \
+            .select(F.lit(i).alias("i"), "n")
+        parts = part if parts is None else parts.unionByName(part)
+    sizes = {r["i"]: r["n"] for r in parts.collect()}
+    return {k: (F.broadcast(frames[k]) if sizes[i] <= max_rows else frames[k])
+            for i, k in enumerate(keys)}

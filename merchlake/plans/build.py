@@ -39,22 +39,40 @@ def load_raw_tables(spark: SparkSession, folder: str, database: str,
     """
     raw = {name: read_raw(spark, folder, name) for name in RAW_TABLES}
     ensure_database(spark, database, location)
-    counts = []
-    for name, df in raw.items():
+    counts = publish_tables(raw, database, location)
+    return spark.createDataFrame([(n, counts[n]) for n in raw], COUNT_SCHEMA)
+
+
+def publish_tables(frames: dict[str, DataFrame], database: str, location: str,
+                   parallelism: int = 4) -> dict[str, int]:
+    """Store several tables concurrently (independent Spark jobs from a few threads);
+    return the row count of each, observed while writing."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
         obs = Observation(f"rows_{name}")
         publish_table(df.observe(obs, F.count(F.lit(1)).alias("n")), name, database, location)
-        counts.append((name, int(obs.get["n"])))
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+        return name, int(obs.get["n"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(pool.map(write, frames.items()))
 
 
 def publish_staging_views(spark: SparkSession, database: str) -> DataFrame:
     """Define the eight staging views over the stored raw tables; count their rows."""
-    counts = []
     for raw_name, view in STAGED_NAMES.items():
         publish_view(spark, view, staging_select_sql(raw_name, f"{database}.{raw_name}"),
                      database)
-        counts.append((view, read_model(spark, view, database).count()))
-    return spark.createDataFrame(counts, VIEW_COUNT_SCHEMA)
+    # One job counts every view.
+    counts = None
+    for view in STAGED_NAMES.values():
+        c = read_model(spark, view, database).agg(F.count(F.lit(1)).alias("row_count")) \
+            .select(F.lit(view).alias("view_name"), "row_count")
+        counts = c if counts is None else counts.unionByName(c)
+    got = {r["view_name"]: r["row_count"] for r in counts.collect()}
+    return spark.createDataFrame([(v, got[v]) for v in STAGED_NAMES.values()],
+                                 VIEW_COUNT_SCHEMA)
 
 
 FACT_NAMES = ("fct_daily_sales", "fct_store_performance", "fct_inventory_availability",
@@ -138,10 +156,9 @@ def checked_build(spark: SparkSession, folder: str, database: str, location: str
         skip("marts", fact_objs)
         return spark.createDataFrame(steps, STEP_SCHEMA)
 
-    for name, df in _facts_from_views(spark, database).items():
-        obs = Observation(f"rows_{name}")
-        publish_table(df.observe(obs, F.count(F.lit(1)).alias("n")), name, database, location)
-        add("marts", "table", name, "success", int(obs.get["n"]))
+    fact_counts = publish_tables(_facts_from_views(spark, database), database, location)
+    for name in FACT_NAMES:
+        add("marts", "table", name, "success", fact_counts[name])
     mart_models = dict(staged_models)
     mart_models.update({f: read_model(spark, f, database) for f in FACT_NAMES})
     run_checks("marts", mart_models)

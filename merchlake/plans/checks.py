@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchlake.operators.joins import broadcast_if_small
+from merchlake.operators.joins import broadcast_all_if_small, broadcast_if_small
 from merchlake.plans.staging import with_staged
 from merchlake.sources.schemas import ENUMS, RELATIONSHIPS, REQUIRED_COLUMNS, UNIQUE_COLUMNS
 
@@ -47,11 +47,20 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
             .filter(F.col("occurrences") > 1))
 
 
+def parent_keys(parent: DataFrame, field: str) -> DataFrame:
+    """Distinct non-NULL values of ``parent.field``."""
+    return parent.select(field).filter(F.col(field).isNotNull()).distinct()
+
+
 def check_relationships(child: DataFrame, column: str, parent: DataFrame,
-                        field: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no ``parent.field``."""
-    keys = broadcast_if_small(parent.select(F.col(field).alias(column))
-                              .filter(F.col(column).isNotNull()).distinct())
+                        field: str, keys: DataFrame | None = None) -> DataFrame:
+    """Child rows whose non-NULL ``column`` matches no ``parent.field``.
+
+    ``keys`` may pass the parent's key set already prepared (and size-checked).
+    """
+    if keys is None:
+        keys = broadcast_if_small(parent_keys(parent, field))
+    keys = keys.withColumnRenamed(field, column) if field != column else keys
     return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
@@ -105,12 +114,15 @@ def duplicate_key_report(raw: dict[str, DataFrame]) -> DataFrame:
 def orphan_key_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Raw child rows whose non-NULL foreign key has no parent, for the 12 relationships."""
     parts = []
+    keys = broadcast_all_if_small({(r.parent, r.parent_column):
+                                   parent_keys(raw[r.parent], r.parent_column)
+                                   for r in RELATIONSHIPS})
     for rel in RELATIONSHIPS:
         child = raw[rel.child]
         first = child.columns[0]
-        orphans = check_relationships(child.select(first, rel.column) if first != rel.column
-                                      else child.select(first), rel.column,
-                                      raw[rel.parent], rel.parent_column)
+        orphans = check_relationships(child.select(first, rel.column), rel.column,
+                                      raw[rel.parent], rel.parent_column,
+                                      keys[(rel.parent, rel.parent_column)])
         parts.append(orphans.select(F.lit(rel.child).alias("table_name"),
                                     F.lit(rel.column).alias("column_name"),
                                     F.col(first).cast("bigint").alias("row_key"),
@@ -248,23 +260,19 @@ def _declarations() -> list[Check]:
 DECLARED_CHECKS: tuple[Check, ...] = tuple(_declarations())
 
 
-def _row_level_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
-    """Failure counts of the row-level checks of one table, in one aggregate."""
-    aggs = []
-    for i, ck in enumerate(checks):
-        if ck.kind == "not_null":
-            aggs.append(F.count_if(missing(df, ck.column)).alias(f"c{i}"))
-        elif ck.kind == "non_negative":
-            aggs.append(F.count_if(F.col(ck.column) < 0).alias(f"c{i}"))
-        else:
-            aggs.append(F.count_distinct(F.when(accepted_failure(df, ck.column, ck.values),
-                                                F.col(ck.column))).alias(f"c{i}"))
-    counts = df.agg(*aggs)
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(ck.layer).alias("layer"), F.lit(ck.table).alias("table_name"),
-                 F.lit(ck.column).alias("column_name"), F.lit(ck.kind).alias("check_name"),
-                 F.col(f"c{i}").cast("bigint").alias("failures"))
-        for i, ck in enumerate(checks)])).alias("_r")).select("_r.*")
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _failure_sql(ck: Check, is_text: bool) -> str:
+    c = f"`{ck.column}`"
+    missing_sql = f"({c} IS NULL OR trim({c}) = '')" if is_text else f"({c} IS NULL)"
+    if ck.kind == "not_null":
+        return missing_sql
+    if ck.kind == "non_negative":
+        return f"({c} < 0)"
+    values = ", ".join(_sql_text(v) for v in ck.values)
+    return f"(NOT {missing_sql} AND {c} NOT IN ({values}))"
 
 
 def check_report(models: dict[str, DataFrame],
@@ -272,34 +280,97 @@ def check_report(models: dict[str, DataFrame],
     """One pass/fail row per declared check: layer, table, column, check, failures, status.
 
     ``models`` maps every table a check names (landed, staged and fact tables) to
-    its DataFrame.
+    its DataFrame. Failures equal the row counts of the generic checks: missing
+    or negative rows, distinct values outside a list, repeated values and orphan
+    child rows; every declaration yields a row, zero failures included.
+
+    All checks are planned as one Spark SQL statement with few shuffles:
+
+    * row-level checks (not-null, non-negative, accepted values) scan each table
+      once, emitting only failing cells tagged with their check id;
+    * unique checks of every column meet in one grouped count;
+    * relationships to parents proven small are broadcast anti joins (the child
+      is never shuffled); all others share one anti join on (check, key).
     """
-    parts = []
-    row_level: dict[tuple[str, str], list[Check]] = {}
-    for ck in checks:
+    import uuid
+
+    spark = next(iter(models.values())).sparkSession
+    tag = uuid.uuid4().hex[:8]
+    used = sorted({ck.table for ck in checks} | {ck.parent for ck in checks if ck.parent})
+    view = {name: f"_chk_{tag}_{name}" for name in used}
+    for name in used:
+        models[name].createOrReplaceTempView(view[name])
+    text_cols = {name: {c for c, t in models[name].dtypes if t == "string"} for name in used}
+
+    failure_parts = []
+    by_table: dict[str, list[int]] = {}
+    for i, ck in enumerate(checks):
         if ck.kind in ("not_null", "non_negative", "accepted_values"):
-            row_level.setdefault((ck.layer, ck.table), []).append(ck)
-        elif ck.kind == "unique":
-            n = check_unique(models[ck.table], ck.column).agg(
-                F.count(F.lit(1)).alias("failures"))
-            parts.append(n.select(F.lit(ck.layer).alias("layer"),
-                                  F.lit(ck.table).alias("table_name"),
-                                  F.lit(ck.column).alias("column_name"),
-                                  F.lit(ck.kind).alias("check_name"),
-                                  F.col("failures").cast("bigint")))
-        else:
-            orphans = check_relationships(models[ck.table].select(ck.column), ck.column,
-                                          models[ck.parent], ck.parent_column)
-            n = orphans.agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(n.select(F.lit(ck.layer).alias("layer"),
-                                  F.lit(ck.table).alias("table_name"),
-                                  F.lit(ck.column).alias("column_name"),
-                                  F.lit(ck.kind).alias("check_name"),
-                                  F.col("failures").cast("bigint")))
-    for (layer, table), cks in row_level.items():
-        parts.append(_row_level_counts(models[table], cks))
-    out = _union(parts)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+            by_table.setdefault(ck.table, []).append(i)
+    for table, ids in by_table.items():
+        cells = ", ".join(
+            f"CASE WHEN {_failure_sql(checks[i], checks[i].column in text_cols[table])} "
+            f"THEN named_struct('_c', {i}, '_v', CAST(`{checks[i].column}` AS STRING)) END"
+            for i in ids)
+        failure_parts.append(
+            f"SELECT inline(filter(array({cells}), x -> x IS NOT NULL)) FROM {view[table]}")
+    accepted = [i for i, ck in enumerate(checks) if ck.kind == "accepted_values"]
+    row_level = None
+    if failure_parts:
+        row_level = (
+            "SELECT _c, CASE WHEN _c IN (" + (", ".join(map(str, accepted)) or "-1") + ") "
+            "THEN count(DISTINCT _v) ELSE count(*) END AS failures FROM ("
+            + " UNION ALL ".join(failure_parts) + ") GROUP BY _c")
+
+    uniq = [f"SELECT {i} AS _c, CAST(`{ck.column}` AS STRING) AS _v FROM {view[ck.table]} "
+            f"WHERE `{ck.column}` IS NOT NULL"
+            for i, ck in enumerate(checks) if ck.kind == "unique"]
+    unique_sql = None
+    if uniq:
+        unique_sql = ("SELECT _c, count(*) AS failures FROM (SELECT _c, _v FROM ("
+                      + " UNION ALL ".join(uniq)
+                      + ") GROUP BY _c, _v HAVING count(*) > 1) GROUP BY _c")
+
+    rels = [(i, ck) for i, ck in enumerate(checks) if ck.kind == "relationships"]
+    rel_sql = None
+    if rels:
+        keysets = {(ck.parent, ck.parent_column): parent_keys(models[ck.parent], ck.parent_column)
+                   for _, ck in rels}
+        sized = broadcast_all_if_small(keysets)
+        small = {k for k in keysets if sized[k] is not keysets[k]}
+        orphan_parts, big_children, big_parents = [], [], []
+        for i, ck in rels:
+            child = (f"SELECT CAST(`{ck.column}` AS BIGINT) AS _k FROM {view[ck.table]} "
+                     f"WHERE `{ck.column}` IS NOT NULL")
+            # An anti join needs no distinct parent keys; skipping it saves a shuffle.
+            parent = (f"SELECT CAST(`{ck.parent_column}` AS BIGINT) AS _k "
+                      f"FROM {view[ck.parent]} WHERE `{ck.parent_column}` IS NOT NULL")
+            if (ck.parent, ck.parent_column) in small:
+                orphan_parts.append(
+                    f"SELECT /*+ BROADCAST(p) */ {i} AS _c FROM ({child}) c "
+                    f"LEFT ANTI JOIN ({parent}) p ON c._k = p._k")
+            else:
+                big_children.append(f"SELECT {i} AS _c, _k FROM ({child})")
+                big_parents.append(f"SELECT {i} AS _c, _k FROM ({parent})")
+        if big_children:
+            orphan_parts.append(
+                "SELECT c._c FROM (" + " UNION ALL ".join(big_children) + ") c LEFT ANTI JOIN ("
+                + " UNION ALL ".join(big_parents) + ") p ON c._c = p._c AND c._k = p._k")
+        rel_sql = ("SELECT _c, count(*) AS failures FROM ("
+                   + " UNION ALL ".join(orphan_parts) + ") GROUP BY _c")
+
+    meta = ", ".join(f"({i}, '{ck.layer}', '{ck.table}', '{ck.column}', '{ck.kind}')"
+                     for i, ck in enumerate(checks))
+    found = " UNION ALL ".join(f"({q})" for q in (row_level, unique_sql, rel_sql) if q)
+    sql = (f"SELECT m.layer, m.table_name, m.column_name, m.check_name, "
+           f"CAST(coalesce(f.failures, 0) AS BIGINT) AS failures, "
+           f"CASE WHEN coalesce(f.failures, 0) = 0 THEN 'pass' ELSE 'fail' END AS status "
+           f"FROM (VALUES {meta}) AS m(_c, layer, table_name, column_name, check_name) "
+           f"LEFT JOIN ({found}) f ON m._c = f._c ORDER BY m._c")
+    out = spark.sql(sql)
+    for name in used:
+        spark.catalog.dropTempView(view[name])
+    return out
 
 
 # --- The reports written for DuckDB over the landed tables (independent check) ---

@@ -52,11 +52,30 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Schema of the Parquet data at ``path``, remembered while the data is unchanged.
+
+    Inferring a schema reads file footers in a Spark job; repeated reads of the
+    same unchanged table reuse the answer instead.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+        .getFileStatus(hpath)
+    key = (path, status.getModificationTime(), status.getLen())
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return _SCHEMAS[key]
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table from ``folder/name.parquet`` under its declared schema."""
     path = table_path(folder, name)
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(_stored_schema(spark, path)).parquet(path)
     except Exception as exc:
         raise InputValidationError(f"table {name}: cannot read {path}: {exc}") from exc
     return conform(df, name)
