@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,8 @@ def load_raw_tables(spark: SparkSession, folder: str, database: str,
     """Validate all eight landed tables, then store each whole as ``database.<name>``.
 
     Every input is read and checked against its declared columns before the
-    first write, so a missing table or column stores nothing. Row counts are
-    observed while writing, so each table is scanned once.
+    first write, so a missing table or column stores nothing. Tables are written
+    concurrently; row counts come from the stored files.
     """
     raw = {name: read_raw(spark, folder, name) for name in RAW_TABLES}
     ensure_database(spark, database, location)
@@ -46,14 +46,13 @@ def load_raw_tables(spark: SparkSession, folder: str, database: str,
 def publish_tables(frames: dict[str, DataFrame], database: str, location: str,
                    parallelism: int = 4) -> dict[str, int]:
     """Store several tables concurrently (independent Spark jobs from a few threads);
-    return the row count of each, observed while writing."""
+    return the row count of each, read from the stored Parquet footers."""
     from concurrent.futures import ThreadPoolExecutor
 
     def write(item):
         name, df = item
-        obs = Observation(f"rows_{name}")
-        publish_table(df.observe(obs, F.count(F.lit(1)).alias("n")), name, database, location)
-        return name, int(obs.get["n"])
+        publish_table(df, name, database, location)
+        return name, read_model(df.sparkSession, name, database).count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return dict(pool.map(write, frames.items()))
