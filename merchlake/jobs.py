@@ -133,15 +133,15 @@ def raw_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFr
 def model_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Landed, staged and fact tables of one build, keyed by model name.
 
-    Facts are persisted (memory, spilling to disk; rebuilt from lineage if an
-    executor is lost) because several checks read each of them.
+    Checks that read the same fact inside one plan share its shuffles through
+    Spark's exchange reuse, so nothing is cached here.
     """
     from merchlake.plans.staging import STAGED_NAMES
     raw = raw_tables(spark, folder)
     st = {name: stage(name, df) for name, df in raw.items()}
     models: dict[str, DataFrame] = dict(raw)
     models.update({STAGED_NAMES[n]: df for n, df in st.items()})
-    models.update({n: df.persist() for n, df in fact_tables(st).items()})
+    models.update(fact_tables(st))
     return models
 
 
