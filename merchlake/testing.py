@@ -36,7 +36,7 @@ def _norm(v, float_places: int):
             return "nan"
         return round(v, float_places)
     if isinstance(v, decimal.Decimal):
-        return format(v.normalize(), "f") if v == v.to_integral_value() or True else str(v)
+        return format(v.normalize(), "f")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
