@@ -498,7 +498,7 @@ def incremental_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.session import fresh_folder
     orders = staged(spark, folder, "order_headers")
     items = staged(spark, folder, "order_items")
-    ends = build.monthly_batch_ends(orders, items, months=6)
+    ends = build.monthly_batch_ends(orders, items, months=12)
     return build.incremental_daily_sales(spark, orders, items, staged(spark, folder, "stores"),
                                          staged(spark, folder, "brands"),
                                          fresh_folder(spark, "incremental_daily_sales"), ends)
