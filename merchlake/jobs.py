@@ -554,3 +554,11 @@ def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.learning import models
     return models.weekly_demand_forecast(models.weekly_sales(kept_lines_of(spark, folder)),
                                          latest_inventory_position(spark, folder))
+
+
+def inventory_weeks_of_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks of stock cover per store and product from latest stock and the demand forecast."""
+    from merchlake.learning import models
+    from merchlake.plans import inventory
+    forecast = models.weekly_demand_forecast(models.weekly_sales(kept_lines_of(spark, folder)))
+    return inventory.inventory_weeks_of_cover(latest_inventory_position(spark, folder), forecast)

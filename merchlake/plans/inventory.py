@@ -206,3 +206,29 @@ SELECT s.store_id, s.store_name, s.brand_id, s.store_type,
 FROM dist_stores s
 WHERE NOT EXISTS (SELECT 1 FROM kept_lines k WHERE k.store_id = s.store_id)
 """)
+
+
+def inventory_weeks_of_cover(positions: DataFrame, forecast: DataFrame,
+                             low_weeks: float = 2.0, high_weeks: float = 26.0) -> DataFrame:
+    """Weeks of stock cover per store and product at the forecast sales rate.
+
+    ``positions`` are latest inventory positions; ``forecast`` holds weekly
+    forecast units per (product, store). The rate is the mean forecast over the
+    horizon; cover is available units divided by it. Status: 'stockout' when
+    nothing is available, 'at_risk' below ``low_weeks``, 'overstock' above
+    ``high_weeks`` or with stock but no expected demand, else 'healthy'.
+    """
+    rate = forecast.groupBy("store_id", "product_id").agg(
+        F.avg("forecast_units").alias("weekly_rate"))
+    j = positions.join(rate, ["store_id", "product_id"], "left").withColumn(
+        "weekly_rate", F.coalesce(F.col("weekly_rate"), F.lit(0.0)))
+    avail = F.col("quantity_available")
+    cover = F.when((F.col("weekly_rate") > 0) & avail.isNotNull(),
+                   F.round(avail.cast("double") / F.col("weekly_rate"), 2))
+    status = (F.when(avail.isNull() | (avail <= 0), "stockout")
+              .when(F.col("weekly_rate") <= 0, "overstock")
+              .when(cover < low_weeks, "at_risk")
+              .when(cover > high_weeks, "overstock")
+              .otherwise("healthy"))
+    return j.select("store_id", "product_id", "snapshot_date", "quantity_available",
+                    "weekly_rate", cover.alias("weeks_of_cover"), status.alias("cover_status"))

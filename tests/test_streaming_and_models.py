@@ -99,3 +99,31 @@ def test_forecast_backtest_on_held_out_weeks(spark, data_root):
                 F.sum("actual").alias("sold"), F.sum("forecast").alias("forecast")).first()
     assert err["model"] < err["sold"]
     assert abs(err["forecast"] - err["sold"]) < 0.25 * err["sold"]
+
+
+def test_weeks_of_cover_against_direct_computation(spark, odd_folder):
+    from merchlake.plans import inventory
+    positions = jobs.latest_inventory_position(spark, odd_folder)
+    forecast = models.weekly_demand_forecast(models.weekly_sales(jobs.kept_lines_of(spark, odd_folder)))
+    got = {(r["store_id"], r["product_id"]): r for r in
+           inventory.inventory_weeks_of_cover(positions, forecast).collect()}
+    rates: dict = {}
+    for r in forecast.collect():
+        rates.setdefault((r["store_id"], r["product_id"]), []).append(r["forecast_units"])
+    pos = positions.collect()
+    assert len(got) == len(pos)
+    for p in pos:
+        key = (p["store_id"], p["product_id"])
+        rate = sum(rates[key]) / len(rates[key]) if key in rates else 0.0
+        avail = p["quantity_available"]
+        row = got[key]
+        assert abs(row["weekly_rate"] - rate) < 1e-9
+        if avail is None or avail <= 0:
+            assert row["cover_status"] == "stockout"
+        elif rate <= 0:
+            assert row["cover_status"] == "overstock" and row["weeks_of_cover"] is None
+        else:
+            cover = round(avail / rate, 2)
+            assert abs(row["weeks_of_cover"] - cover) < 1e-6
+            expected = "at_risk" if cover < 2 else "overstock" if cover > 26 else "healthy"
+            assert row["cover_status"] == expected
