@@ -44,7 +44,7 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str,
                   order_col: str = "loaded_at", buckets: int = 16,
-                  keep_earliest: bool = False) -> None:
+                  keep_earliest: bool = False, identical_ties: bool = True) -> None:
     """Merge ``batch`` into the current table at ``path`` (latest ``order_col`` per ``key``,
     or the earliest with ``keep_earliest``)."""
     shared_dir(spark)
@@ -59,7 +59,8 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str,
     if existing is not None:
         old = existing.filter(F.col(BUCKET_COL).isin(touched)).select(*cols, BUCKET_COL)
         merged_input = old.unionByName(b)
-    merged = latest_by(merged_input, [key], order_col, earliest=keep_earliest) \
+    merged = latest_by(merged_input, [key], order_col, earliest=keep_earliest,
+                       identical_ties=identical_ties) \
         .checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(path))

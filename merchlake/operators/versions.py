@@ -1,10 +1,15 @@
 """Resolve re-delivered rows to their current version.
 
 Landed tables receive corrections as new rows with a later ``loaded_at``; the
-current version of a key is the row with the greatest ``loaded_at`` and rows
-sharing key and ``loaded_at`` are identical copies. ``latest_by`` is a single
-aggregation (``max_by`` over a struct of the other columns) that shuffles once
-on the key and combines repeats on the map side; it never sorts a whole group.
+current version of a key is the row with the greatest ``loaded_at``, and rows
+sharing key and ``loaded_at`` are identical copies.
+
+The default plan uses only hash operators, so nothing is sorted however large
+the table: the greatest ``loaded_at`` per key is a partial hash aggregation that
+reads just two columns, the rows holding it are picked with a shuffled hash
+join on (key, loaded_at), and the identical copies collapse in a hash
+distinct that reuses the join's partitioning. When ties may differ, a single
+``max_by`` aggregation picks one of them instead.
 """
 
 from __future__ import annotations
@@ -16,18 +21,24 @@ from pyspark.sql import functions as F
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_at",
-              earliest: bool = False) -> DataFrame:
+              earliest: bool = False, identical_ties: bool = True) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order_col`` (smallest with
-    ``earliest``).
+    ``earliest``). Keys and ``order_col`` are expected to be non-NULL.
 
-    Ties on ``order_col`` must be identical rows; any of them is returned.
-    Column order is kept.
+    With ``identical_ties`` (rows sharing key and ``order_col`` are copies) the
+    hash plan is used; otherwise any one of the tied rows is returned.
     """
     keys = list(keys)
-    pick = F.min_by if earliest else F.max_by
+    if identical_ties:
+        pick = F.min if earliest else F.max
+        marks = df.groupBy(*keys).agg(pick(order_col).alias("_pick"))
+        chosen = (df.join(marks.hint("shuffle_hash"), keys)
+                  .filter(F.col(order_col) == F.col("_pick")).drop("_pick"))
+        return chosen.distinct().select(*df.columns)
+    pick_by = F.min_by if earliest else F.max_by
     others = [c for c in df.columns if c not in keys]
     picked = (df.groupBy(*keys)
-              .agg(pick(F.struct(*others), F.col(order_col)).alias("_latest")))
+              .agg(pick_by(F.struct(*others), F.col(order_col)).alias("_latest")))
     return picked.select(*keys, "_latest.*").select(*df.columns)
 
 

@@ -64,8 +64,9 @@ def run_stream_daily_sales(spark: SparkSession, stream: DataFrame, cur_orders: D
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(late_path))
         marks = firsts.select("order_item_id", "loaded_at", F.lit(batch_id).alias("batch_id"))
+        # A line seen again at the same load time in a later batch keeps one record.
         upsert_latest(s, marks, seen_path, "order_item_id", buckets=buckets,
-                      keep_earliest=True)
+                      keep_earliest=True, identical_ties=False)
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", os.path.join(state, "checkpoint"))
