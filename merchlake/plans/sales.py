@@ -35,21 +35,28 @@ def _month(c: str) -> F.Column:
 
 
 def markdown_report(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product: kept lines, lines charged below list price and mean markdown depth."""
+    """Per product: kept lines, lines charged below list price and mean markdown depth.
+
+    A product has one list price L, so the mean of (L - c) / L over its M
+    marked-down lines is (M * L - sum c) / (M * L): both parts are exact decimal
+    sums, and the result does not depend on the order rows are added in.
+    Lines are first counted per (product, charged price).
+    """
     per_price = (lines.filter(F.col("unit_price").isNotNull())
                  .groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("_n")))
     lp = products.select("product_id", F.col("unit_price").alias("_list")) \
         .filter(F.col("_list").isNotNull() & (F.col("_list") > 0))
     j = per_price.join(broadcast_if_small(lp), "product_id")
     below = F.col("unit_price") < F.col("_list")
-    depth = ((F.col("_list") - F.col("unit_price")) / F.col("_list")).cast("double")
-    agg = j.groupBy("product_id").agg(
+    agg = j.groupBy("product_id", "_list").agg(
         F.sum("_n").alias("lines_total"),
         F.coalesce(F.sum(F.when(below, F.col("_n"))), F.lit(0)).cast("bigint")
         .alias("lines_marked_down"),
-        F.sum(F.when(below, depth * F.col("_n"))).alias("_depth_sum"))
+        F.sum(F.when(below, F.col("unit_price") * F.col("_n"))).alias("_charged"))
+    marked_list = F.col("_list") * F.col("lines_marked_down")
+    depth = ((marked_list - F.col("_charged")).cast("double") / marked_list.cast("double"))
     return agg.select("product_id", F.col("lines_total").cast("bigint"), "lines_marked_down",
-                      (F.col("_depth_sum") / F.col("lines_marked_down")).alias("avg_markdown_pct"))
+                      F.when(F.col("lines_marked_down") > 0, depth).alias("avg_markdown_pct"))
 
 
 def discount_depth_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -195,13 +202,17 @@ def late_arrival_report(orders: DataFrame, items: DataFrame, returns: DataFrame)
 # --- The reports written for DuckDB over the landed tables (independent check) ---
 
 MARKDOWN_REPORT_SQL = with_staged("""
-SELECT k.product_id, CAST(count(*) AS BIGINT) AS lines_total,
-  CAST(count(*) FILTER (WHERE k.unit_price < p.unit_price) AS BIGINT) AS lines_marked_down,
-  avg(CAST((p.unit_price - k.unit_price) AS DOUBLE) / CAST(p.unit_price AS DOUBLE))
-    FILTER (WHERE k.unit_price < p.unit_price) AS avg_markdown_pct
-FROM kept_lines k JOIN stg_products p ON p.product_id = k.product_id
-WHERE k.unit_price IS NOT NULL AND p.unit_price IS NOT NULL AND p.unit_price > 0
-GROUP BY k.product_id
+SELECT product_id, lines_total, lines_marked_down,
+  CASE WHEN lines_marked_down > 0 THEN
+    CAST(list_price * lines_marked_down - charged AS DOUBLE)
+      / CAST(list_price * lines_marked_down AS DOUBLE) END AS avg_markdown_pct
+FROM (SELECT k.product_id, any_value(p.unit_price) AS list_price,
+        CAST(count(*) AS BIGINT) AS lines_total,
+        CAST(count(*) FILTER (WHERE k.unit_price < p.unit_price) AS BIGINT) AS lines_marked_down,
+        sum(k.unit_price) FILTER (WHERE k.unit_price < p.unit_price) AS charged
+      FROM kept_lines k JOIN stg_products p ON p.product_id = k.product_id
+      WHERE k.unit_price IS NOT NULL AND p.unit_price IS NOT NULL AND p.unit_price > 0
+      GROUP BY k.product_id) t
 """)
 
 DISCOUNT_DEPTH_BY_CATEGORY_SQL = with_staged(f"""

@@ -102,9 +102,12 @@ def store_sales_anomalies(lines: DataFrame, window_days: int = 28,
     day = F.unix_date("order_date")
     w = Window.partitionBy("store_id").orderBy(day).rangeBetween(-window_days, -1)
     first = F.min("order_date").over(Window.partitionBy("store_id"))
+    # Window sums are exact decimals, converted once, so results do not depend on
+    # the order in which rows are added.
     x = F.col("net_sales").cast("double")
-    s1 = F.coalesce(F.sum(x).over(w), F.lit(0.0))
-    s2 = F.coalesce(F.sum(x * x).over(w), F.lit(0.0))
+    s1 = F.coalesce(F.sum("net_sales").over(w), F.lit(0)).cast("double")
+    s2 = F.coalesce(F.sum(F.col("net_sales") * F.col("net_sales")).over(w), F.lit(0)) \
+        .cast("double")
     scored = daily.select("store_id", "order_date", "net_sales",
                           (s1 / window_days).alias("baseline_mean"),
                           (s2 / window_days).alias("_m2"),
@@ -201,16 +204,19 @@ SELECT store_id, order_date, net_sales, baseline_mean, baseline_sd,
   (CAST(net_sales AS DOUBLE) - baseline_mean) / baseline_sd AS z_score
 FROM (
   SELECT d.store_id, d.order_date, d.net_sales,
-    coalesce((SELECT sum(CAST(e.net_sales AS DOUBLE)) FROM sd e WHERE e.store_id = d.store_id
-              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) / 28
+    CAST(coalesce((SELECT sum(e.net_sales) FROM sd e WHERE e.store_id = d.store_id
+              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) AS DOUBLE) / 28
       AS baseline_mean,
-    sqrt(greatest(coalesce((SELECT sum(CAST(e.net_sales AS DOUBLE) * CAST(e.net_sales AS DOUBLE))
+    sqrt(greatest(CAST(coalesce((SELECT sum(e.net_sales * e.net_sales)
               FROM sd e WHERE e.store_id = d.store_id
-              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) / 28
-      - power(coalesce((SELECT sum(CAST(e.net_sales AS DOUBLE)) FROM sd e
+              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) AS DOUBLE) / 28
+      - (CAST(coalesce((SELECT sum(e.net_sales) FROM sd e
               WHERE e.store_id = d.store_id
-              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) / 28, 2), 0))
-      AS baseline_sd,
+              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) AS DOUBLE) / 28)
+        * (CAST(coalesce((SELECT sum(e.net_sales) FROM sd e
+              WHERE e.store_id = d.store_id
+              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) AS DOUBLE) / 28),
+      0)) AS baseline_sd,
     d.order_date - min(d.order_date) OVER (PARTITION BY d.store_id) AS age
   FROM sd d) t
 WHERE age >= 28 AND baseline_sd > 0
