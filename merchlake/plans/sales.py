@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from merchlake.functions.arith import exact_ratio
 from merchlake.operators.joins import broadcast_if_small
 from merchlake.operators.topk import top_k_per_group
-from merchlake.operators.versions import latest_by
 from merchlake.plans.marts import kept_status
 from merchlake.plans.staging import duck_ratio, with_staged
 
