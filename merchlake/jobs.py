@@ -103,16 +103,28 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- current versions --------------------------------------------------------
 
+def _stored_current(spark: SparkSession, folder: str, table: str, key: str) -> DataFrame:
+    """Merge the landed rows into a stored current table in yearly load batches."""
+    from merchlake.plans import build
+    from merchlake.session import fresh_folder
+    rows = staged(spark, folder, table)
+    return build.maintain_current(spark, rows, key, fresh_folder(spark, f"current_{table}"),
+                                  build.load_time_batches(rows))
+
+
 def current_order_headers(spark: SparkSession, folder: str) -> DataFrame:
-    return current_orders_of(spark, folder)
+    """Stored current order headers, merged batch by batch (latest loaded_at per order)."""
+    return _stored_current(spark, folder, "order_headers", "order_id")
 
 
 def current_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return current_items_of(spark, folder)
+    """Stored current order lines, merged batch by batch (latest loaded_at per line)."""
+    return _stored_current(spark, folder, "order_items", "order_item_id")
 
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return current_customers_of(spark, folder)
+    """Stored current customers, merged batch by batch (latest loaded_at per customer)."""
+    return _stored_current(spark, folder, "customers", "customer_id")
 
 
 def customer_tier_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,10 +247,17 @@ def cast_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    from merchlake.plans import audits
-    return audits.quarantine_report(read_raw(spark, folder, "order_items"),
-                                    read_raw(spark, folder, "order_headers"),
-                                    read_raw(spark, folder, "products"))
+    """Route raw lines to a clean and a quarantine table; return both, read back."""
+    import os
+    from merchlake.plans import audits, build
+    from merchlake.session import fresh_folder
+    decisions = audits.quarantine_order_lines(read_raw(spark, folder, "order_items"),
+                                              read_raw(spark, folder, "order_headers"),
+                                              read_raw(spark, folder, "products"))
+    root = fresh_folder(spark, "order_line_quarantine")
+    clean, held = os.path.join(root, "clean_lines"), os.path.join(root, "quarantined_lines")
+    build.write_quarantine(decisions, clean, held)
+    return build.read_quarantine_decisions(spark, clean, held)
 
 
 # --- customers ---------------------------------------------------------------

@@ -184,12 +184,26 @@ def write_quarantine(decisions: DataFrame, clean_path: str, quarantine_path: str
     """Route lines from ``audits.quarantine_order_lines`` to a clean table and a
     quarantine table that keeps the raw values and the reasons."""
     d = decisions.persist()
-    (d.filter(~F.col("is_quarantined")).drop("is_quarantined", "reasons")
-     .write.mode("overwrite").parquet(clean_path))
-    d.filter(F.col("is_quarantined")).write.mode("overwrite").parquet(quarantine_path)
+    d.filter(~F.col("is_quarantined")).drop("is_quarantined", "reasons") \
+        .write.mode("overwrite").parquet(clean_path)
+    d.filter(F.col("is_quarantined")).drop("is_quarantined") \
+        .write.mode("overwrite").parquet(quarantine_path)
     d.unpersist()
 
 
+def read_quarantine_decisions(spark: SparkSession, clean_path: str,
+                              quarantine_path: str) -> DataFrame:
+    """Every stored line with its quarantine flag and reasons, from both tables."""
+    clean = spark.read.parquet(clean_path).select(
+        "order_item_id", F.col("loaded_at").cast("timestamp").alias("loaded_at"),
+        F.lit(False).alias("is_quarantined"),
+        F.array().cast("array<string>").alias("reasons"))
+    held = spark.read.parquet(quarantine_path).select(
+        "order_item_id", F.col("loaded_at").cast("timestamp").alias("loaded_at"),
+        F.lit(True).alias("is_quarantined"), "reasons")
+    return clean.unionByName(held)
+
+
 # --- incremental daily sales ------------------------------------------------------
 
 def _progress(spark: SparkSession, state: str):
@@ -352,3 +366,35 @@ WHERE o.order_status IS NOT NULL AND o.order_status <> 'cancelled'
   AND f.loaded_at < CAST(o.order_date + 8 AS TIMESTAMP)
 GROUP BY o.order_date, b.brand_id, o.channel
 """)
+
+
+# --- stored current-version tables ---------------------------------------------
+
+def maintain_current(spark: SparkSession, staged: DataFrame, key: str, path: str,
+                     batch_ends: Sequence, buckets: int = 16) -> DataFrame:
+    """Merge ``staged`` rows into the current table at ``path`` batch by batch.
+
+    Batches are the rows with ``loaded_at`` up to each of ``batch_ends`` (after
+    the previous end). Each merge is idempotent, so a batch that is rerun or
+    restarted leaves the same table; the result is the latest row per ``key``
+    whatever the batch boundaries.
+    """
+    from merchlake.operators.merge import BUCKET_COL
+
+    lower = None
+    for end in sorted(batch_ends):
+        cond = F.col("loaded_at") <= F.lit(end)
+        if lower is not None:
+            cond = cond & (F.col("loaded_at") > F.lit(lower))
+        upsert_latest(spark, staged.filter(cond), path, key, buckets=buckets)
+        lower = end
+    stored = read_current(spark, path)
+    if stored is None:
+        return staged.limit(0)
+    return stored.select(*[c for c in staged.columns if c != BUCKET_COL])
+
+
+def load_time_batches(staged: DataFrame, months: int = 12) -> list:
+    """Batch ends every ``months`` months of ``loaded_at``, the last at the newest row."""
+    return monthly_batch_ends(staged.select("loaded_at"), staged.select("loaded_at").limit(0),
+                              months=months)
