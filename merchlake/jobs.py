@@ -128,7 +128,12 @@ def current_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_tier_history(spark: SparkSession, folder: str) -> DataFrame:
-    return cur.customer_tier_history(staged(spark, folder, "customers"))
+    """Stored loyalty-tier history, maintained batch by batch from customer deliveries."""
+    from merchlake.plans import build
+    from merchlake.session import fresh_folder
+    rows = staged(spark, folder, "customers")
+    return build.maintain_tier_history(spark, rows, fresh_folder(spark, "tier_history"),
+                                       build.load_time_batches(rows))
 
 
 def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -551,7 +556,8 @@ def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     _, predictions, _ = models.return_risk_model(
         kept_lines_of(spark, folder), current_orders_of(spark, folder),
         staged(spark, folder, "order_returns"), staged(spark, folder, "products"),
-        staged(spark, folder, "stores"), customer_tier_history(spark, folder))
+        staged(spark, folder, "stores"),
+        cur.customer_tier_history(staged(spark, folder, "customers")))
     return predictions
 
 

@@ -398,3 +398,49 @@ def load_time_batches(staged: DataFrame, months: int = 12) -> list:
     """Batch ends every ``months`` months of ``loaded_at``, the last at the newest row."""
     return monthly_batch_ends(staged.select("loaded_at"), staged.select("loaded_at").limit(0),
                               months=months)
+
+
+def maintain_tier_history(spark: SparkSession, customers: DataFrame, path: str,
+                          batch_ends: Sequence, buckets: int = 16) -> DataFrame:
+    """Keep a stored loyalty-tier history up to date, batch by batch.
+
+    Two stores below ``path``, both bucketed by customer: the distinct tier
+    deliveries, and the history derived from them. A batch adds its deliveries
+    to the buckets it touches and rebuilds the history of those buckets only, so
+    a new tier closes the open interval, an unchanged tier extends it, and a
+    delivery that arrives late still lands in the right place.
+    """
+    import os
+
+    from merchlake.operators.merge import BUCKET_COL, with_bucket
+    from merchlake.plans.current import customer_tier_history
+
+    deliveries_path = os.path.join(path, "deliveries")
+    history_path = os.path.join(path, "history")
+    shared_dir(spark)
+    lower = None
+    for end in sorted(batch_ends):
+        cond = F.col("loaded_at") <= F.lit(end)
+        if lower is not None:
+            cond = cond & (F.col("loaded_at") > F.lit(lower))
+        lower = end
+        batch = with_bucket(customers.filter(cond)
+                            .select("customer_id", "loyalty_tier", "loaded_at").distinct(),
+                            "customer_id", buckets)
+        touched = sorted(r[0] for r in batch.select(BUCKET_COL).distinct().collect())
+        if not touched:
+            continue
+        old = read_if_exists(spark, deliveries_path)
+        merged = batch if old is None else \
+            old.filter(F.col(BUCKET_COL).isin(touched)).unionByName(batch)
+        merged = merged.distinct().checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COL).parquet(deliveries_path))
+        history = with_bucket(customer_tier_history(merged.drop(BUCKET_COL)), "customer_id",
+                              buckets)
+        (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COL).parquet(history_path))
+    stored = read_current(spark, history_path)
+    if stored is None:
+        return customer_tier_history(customers.limit(0))
+    return stored.select("customer_id", "loyalty_tier", "valid_from", "valid_to", "is_current")

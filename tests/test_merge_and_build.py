@@ -112,3 +112,34 @@ def test_incremental_daily_sales_equals_rebuild_and_resumes(spark, small_folder,
     one_batch = build.incremental_daily_sales(spark, orders, items, stores, brands,
                                               os.path.join(scratch, "inc1"), ends[-1:])
     assert one_batch.exceptAll(out).count() == 0
+
+
+def test_tier_history_with_late_deliveries_equals_full_rebuild(spark, scratch):
+    from merchlake.plans.current import customer_tier_history
+    day = dt.timedelta(days=1)
+    # Made-up deliveries of two customers; the silver delivery of customer 1 at
+    # T+1 arrives in the last batch although it is older than the others.
+    rows = [(1, "gold", T), (1, "gold", T + 2 * day), (1, "silver", T + 3 * day),
+            (2, None, T), (2, "none", T + day), (2, "none", T + day),
+            (1, "silver", T + day)]
+    df = spark.createDataFrame(rows, "customer_id long, loyalty_tier string, loaded_at timestamp")
+    arrival = F.when(F.col("loyalty_tier") == "silver", F.lit(T + 10 * day)) \
+        .otherwise(F.col("loaded_at"))
+    # Batches follow arrival time; history follows delivery time.
+    staged = df.withColumn("_arrival", arrival)
+    path = os.path.join(scratch, "tiers")
+    batches = [T + day, T + 5 * day, T + 20 * day]
+    lower = None
+    for end in batches:
+        part = staged.filter((F.col("_arrival") <= F.lit(end))
+                             & (F.lit(lower).isNull() | (F.col("_arrival") > F.lit(lower))))
+        build.maintain_tier_history(spark, part.drop("_arrival"), path, [T + 100 * day],
+                                    buckets=4)
+        lower = end
+    stored = read_current(spark, os.path.join(path, "history"))
+    expected = customer_tier_history(df)
+    got = Counter(tuple(r) for r in stored.select(*expected.columns).collect())
+    assert got == Counter(tuple(r) for r in expected.collect())
+    assert sorted((r for r in got if r[0] == 1), key=lambda r: r[2]) == [
+        (1, "gold", T, T + day, False), (1, "silver", T + day, T + 2 * day, False),
+        (1, "gold", T + 2 * day, T + 3 * day, False), (1, "silver", T + 3 * day, None, True)]

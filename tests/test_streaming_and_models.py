@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from merchlake import jobs
 from merchlake.learning import models
-from merchlake.plans import build
+from merchlake.plans import build, current
 from merchlake.streaming import ingest
 from merchlake.testing import compare
 
@@ -48,7 +48,8 @@ def test_return_risk_model_beats_chance_on_held_out_orders(spark, small_folder):
     _, predictions, auc = models.return_risk_model(
         jobs.kept_lines_of(spark, small_folder), jobs.current_orders_of(spark, small_folder),
         jobs.stage_returns(spark, small_folder), jobs.stage_products(spark, small_folder),
-        jobs.stage_stores(spark, small_folder), jobs.customer_tier_history(spark, small_folder))
+        jobs.stage_stores(spark, small_folder),
+        current.customer_tier_history(jobs.stage_customers(spark, small_folder)))
     assert predictions.count() > 0
     assert 0.0 <= auc <= 1.0
     p = predictions.agg(F.min("return_probability"), F.max("return_probability")).first()
