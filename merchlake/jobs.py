@@ -103,13 +103,19 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- current versions --------------------------------------------------------
 
-def _stored_current(spark: SparkSession, folder: str, table: str, key: str) -> DataFrame:
-    """Merge the landed rows into a stored current table in yearly load batches."""
+def _stored_current(spark: SparkSession, folder: str, table: str, key: str,
+                    batch_months: int | None = None) -> DataFrame:
+    """Merge the landed rows into a stored current table.
+
+    The landed folder is one delivery, merged as one batch unless
+    ``batch_months`` splits it by load time; the result is the same either way.
+    """
     from merchlake.plans import build
     from merchlake.session import fresh_folder
     rows = staged(spark, folder, table)
+    ends = build.load_time_batches(rows, months=batch_months)
     return build.maintain_current(spark, rows, key, fresh_folder(spark, f"current_{table}"),
-                                  build.load_time_batches(rows))
+                                  ends)
 
 
 def current_order_headers(spark: SparkSession, folder: str) -> DataFrame:

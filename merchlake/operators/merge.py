@@ -60,8 +60,10 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str,
         old = existing.filter(F.col(BUCKET_COL).isin(touched)).select(*cols, BUCKET_COL)
         merged_input = old.unionByName(b)
     merged = latest_by(merged_input, [key], order_col, earliest=keep_earliest,
-                       identical_ties=identical_ties) \
-        .checkpoint(eager=True)
+                       identical_ties=identical_ties)
+    if existing is not None:
+        # The files being replaced are also being read: cut the lineage first.
+        merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(path))
 

@@ -381,6 +381,7 @@ def maintain_current(spark: SparkSession, staged: DataFrame, key: str, path: str
     """
     from merchlake.operators.merge import BUCKET_COL
 
+    shared_dir(spark)
     lower = None
     for end in sorted(batch_ends):
         cond = F.col("loaded_at") <= F.lit(end)
@@ -394,8 +395,12 @@ def maintain_current(spark: SparkSession, staged: DataFrame, key: str, path: str
     return stored.select(*[c for c in staged.columns if c != BUCKET_COL])
 
 
-def load_time_batches(staged: DataFrame, months: int = 12) -> list:
-    """Batch ends every ``months`` months of ``loaded_at``, the last at the newest row."""
+def load_time_batches(staged: DataFrame, months: int | None = 12) -> list:
+    """Batch ends every ``months`` months of ``loaded_at``, the last at the newest row;
+    with ``months`` None, a single batch ending at the newest row."""
+    if months is None:
+        newest = staged.agg(F.max("loaded_at")).first()[0]
+        return [] if newest is None else [newest]
     return monthly_batch_ends(staged.select("loaded_at"), staged.select("loaded_at").limit(0),
                               months=months)
 
