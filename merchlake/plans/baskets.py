@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 
 from merchlake.operators.scalars import with_scalars
 from merchlake.plans.staging import with_staged
+from merchlake.session import shared_dir
+
+
+def _stored_baskets(lines: DataFrame) -> DataFrame:
+    """Baskets written once to the shared folder: FP-growth passes over them twice."""
+    shared_dir(lines.sparkSession)
+    return baskets(lines).checkpoint(eager=True)
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -38,7 +45,7 @@ def _mine(b: DataFrame, min_count_of) -> tuple[DataFrame, DataFrame]:
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Every product set contained in at least ceil(min_support x N) baskets."""
     import math
-    b = baskets(lines).persist()
+    b = _stored_baskets(lines)
     sets, _ = _mine(b, lambda n: max(1, math.ceil(min_support * n - 1e-9)))
     return sets.select(F.array_sort("items").alias("items"),
                        F.size("items").cast("int").alias("itemset_size"),
@@ -48,7 +55,7 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.001) -> DataFrame
 def product_pair_affinity(lines: DataFrame, min_pair_orders: int = 5) -> DataFrame:
     """Pairs bought together in at least ``min_pair_orders`` baskets, with support,
     confidence both ways and lift."""
-    b = baskets(lines).persist()
+    b = _stored_baskets(lines)
     sets, n = _mine(b, lambda _n: min_pair_orders)
     if isinstance(n, DataFrame):
         return b.sparkSession.createDataFrame(
