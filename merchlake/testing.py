@@ -74,10 +74,20 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in rows]
 
 
-def compare(df: DataFrame, sql: str, folder: str, float_places: int = 6) -> list[str]:
-    """Differences between a Spark result and a DuckDB query, as readable lines."""
+def compare(df: DataFrame, sql: str, folder: str, float_places: int = 6,
+            columns: list[str] | None = None) -> list[str]:
+    """Differences between a Spark result and a DuckDB query, as readable lines.
+
+    With ``columns``, only those columns of both results are compared.
+    """
+    if columns:
+        df = df.select(*columns)
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, folder)
+    if columns:
+        idx = [[c.lower() for c in d_cols].index(c.lower()) for c in columns]
+        d_cols = [d_cols[i] for i in idx]
+        d_rows = [tuple(r[i] for i in idx) for r in d_rows]
     problems = []
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
         problems.append(f"columns differ: spark={s_cols} duckdb={d_cols}")

@@ -96,8 +96,8 @@ def test_matches_duckdb_on_odd_rows(spark, odd_folder, job, sql):
 @pytest.mark.parametrize("job,sql", AUDITS, ids=[c[0].__name__ for c in AUDITS])
 def test_audits_match_duckdb_on_odd_rows(spark, odd_folder, job, sql):
     # Details are free text; the violations themselves must agree.
-    df = job(spark, odd_folder).select("table_name", "rule", "row_key")
-    assert compare(df, f"SELECT table_name, rule, row_key FROM ({sql})", odd_folder) == []
+    assert compare(job(spark, odd_folder), sql, odd_folder,
+                   columns=["table_name", "rule", "row_key"]) == []
 
 
 @pytest.mark.parametrize("job,sql", CASES[:13], ids=[c[0].__name__ for c in CASES[:13]])
