@@ -193,14 +193,15 @@ FROM (
 """
 STORE_PERFORMANCE_SQL = with_staged(STORE_PERFORMANCE_BODY)
 
-INVENTORY_AVAILABILITY_SQL = with_staged("""
+INVENTORY_AVAILABILITY_BODY = """
 SELECT v.inventory_id, v.snapshot_date, s.store_id, s.store_name, s.store_type, b.brand_id,
   b.brand_name, p.product_id, p.sku, p.product_name, p.category, v.quantity_on_hand,
   v.quantity_reserved, v.quantity_available,
   coalesce(v.quantity_available > 0, false) AS is_available
 FROM stg_inventory v JOIN stg_stores s ON v.store_id = s.store_id
 JOIN stg_products p ON v.product_id = p.product_id JOIN stg_brands b ON s.brand_id = b.brand_id
-""")
+"""
+INVENTORY_AVAILABILITY_SQL = with_staged(INVENTORY_AVAILABILITY_BODY)
 
 PRODUCT_RETURN_RATES_BODY = f"""
 SELECT product_id, sku, product_name, category, brand_id, brand_name, units_sold,

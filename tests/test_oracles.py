@@ -37,6 +37,7 @@ CASES = [
     (jobs.orphan_key_report, checks.ORPHAN_KEY_REPORT_SQL),
     (jobs.accepted_values_report, checks.ACCEPTED_VALUES_REPORT_SQL),
     (jobs.negative_measure_report, checks.NEGATIVE_MEASURE_REPORT_SQL),
+    (jobs.check_report, checks.CHECK_REPORT_SQL),
     (jobs.cast_audit, audits.CAST_AUDIT_SQL),
     (jobs.quarantine_order_lines, audits.QUARANTINE_ORDER_LINES_SQL),
     (jobs.customer_order_summary, customers.CUSTOMER_ORDER_SUMMARY_SQL),
