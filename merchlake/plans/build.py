@@ -449,3 +449,51 @@ def maintain_tier_history(spark: SparkSession, customers: DataFrame, path: str,
     if stored is None:
         return customer_tier_history(customers.limit(0))
     return stored.select("customer_id", "loyalty_tier", "valid_from", "valid_to", "is_current")
+
+
+def _checked_build_sql() -> str:
+    """The steps of a build that stops at the first failing layer, for DuckDB."""
+    from merchlake.plans.checks import DECLARED_CHECKS, duck_check_failures, duck_fact_ctes
+
+    cf = " UNION ALL ".join(
+        f"SELECT {i} AS idx, '{ck.layer}' AS layer, CAST({duck_check_failures(ck)} AS BIGINT) "
+        f"AS failures" for i, ck in enumerate(DECLARED_CHECKS))
+    ctes = (duck_fact_ctes() + f", cf AS MATERIALIZED ({cf}), gate AS MATERIALIZED ("
+            "SELECT coalesce(bool_and(failures = 0) FILTER (WHERE layer = 'raw'), true) AS raw_ok,"
+            " coalesce(bool_and(failures = 0) FILTER (WHERE layer = 'staging'), true) AS stg_ok"
+            " FROM cf)")
+    rows = []
+    step = 0
+
+    def add(layer, step_type, obj, column, check, status_sql, count_sql, source="gate"):
+        nonlocal step
+        step += 1
+        col = "NULL" if column is None else f"'{column}'"
+        chk = "NULL" if check is None else f"'{check}'"
+        rows.append(f"SELECT {step} AS step, '{layer}' AS layer, '{step_type}' AS step_type, "
+                    f"'{obj}' AS object_name, CAST({col} AS VARCHAR) AS column_name, "
+                    f"CAST({chk} AS VARCHAR) AS check_name, {status_sql} AS status, "
+                    f"CAST({count_sql} AS BIGINT) AS row_count FROM {source}")
+
+    gates = {"raw": "true", "staging": "gate.raw_ok", "marts": "(gate.raw_ok AND gate.stg_ok)"}
+    for name in RAW_TABLES:
+        add("raw", "load", name, None, None, "'success'", f"(SELECT count(*) FROM {name})")
+    for layer, objects in (("raw", []),
+                           ("staging", [("view", v, r) for r, v in STAGED_NAMES.items()]),
+                           ("marts", [("table", f, f) for f in FACT_NAMES])):
+        g = gates[layer]
+        for step_type, obj, counted in objects:
+            add(layer, step_type, obj, None, None,
+                f"CASE WHEN {g} THEN 'success' ELSE 'skipped' END",
+                f"CASE WHEN {g} THEN (SELECT count(*) FROM {counted}) END")
+        for i, ck in enumerate(DECLARED_CHECKS):
+            if ck.layer != layer:
+                continue
+            add(layer, "check", ck.table, ck.column, ck.kind,
+                f"CASE WHEN NOT {g} THEN 'skipped' WHEN cf.failures = 0 THEN 'pass' "
+                f"ELSE 'fail' END", f"CASE WHEN {g} THEN cf.failures END",
+                source=f"gate JOIN cf ON cf.idx = {i}")
+    return _with_staged("\nUNION ALL\n".join(rows), ctes=ctes)
+
+
+CHECKED_BUILD_SQL = _checked_build_sql()

@@ -432,37 +432,44 @@ def _negative_measure_sql() -> str:
 NEGATIVE_MEASURE_REPORT_SQL = _negative_measure_sql()
 
 
-def _check_report_sql() -> str:
+def duck_check_failures(ck: Check) -> str:
+    """DuckDB scalar subquery counting the failures of one declared check."""
+    c, t = ck.column, ck.table
+    missing_sql = f"({c} IS NULL OR trim(CAST({c} AS VARCHAR)) = '')"
+    if ck.kind == "not_null":
+        return f"(SELECT count(*) FROM {t} WHERE {missing_sql})"
+    if ck.kind == "non_negative":
+        return f"(SELECT count(*) FROM {t} WHERE {c} < 0)"
+    if ck.kind == "unique":
+        return (f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+                f"GROUP BY {c} HAVING count(*) > 1))")
+    if ck.kind == "accepted_values":
+        values = ", ".join(repr(v) for v in ck.values)
+        return (f"(SELECT count(DISTINCT {c}) FROM {t} WHERE NOT {missing_sql} "
+                f"AND {c} NOT IN ({values}))")
+    return (f"(SELECT count(*) FROM {t} x WHERE x.{c} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {ck.parent} p WHERE p.{ck.parent_column} = x.{c}))")
+
+
+def duck_fact_ctes() -> str:
+    """The four facts as DuckDB common table expressions named like the stored tables."""
     from merchlake.plans.marts import (DAILY_SALES_BODY, INVENTORY_AVAILABILITY_BODY,
                                        PRODUCT_RETURN_RATES_BODY, STORE_PERFORMANCE_BODY)
-    ctes = (f"fct_daily_sales AS ({DAILY_SALES_BODY}), "
+    return (f"fct_daily_sales AS ({DAILY_SALES_BODY}), "
             f"fct_store_performance AS ({STORE_PERFORMANCE_BODY}), "
             f"fct_inventory_availability AS ({INVENTORY_AVAILABILITY_BODY}), "
             f"fct_return_rates AS ({PRODUCT_RETURN_RATES_BODY})")
-    parts = []
-    for ck in DECLARED_CHECKS:
-        c, t = ck.column, ck.table
-        missing_sql = f"({c} IS NULL OR trim(CAST({c} AS VARCHAR)) = '')"
-        if ck.kind == "not_null":
-            n = f"(SELECT count(*) FROM {t} WHERE {missing_sql})"
-        elif ck.kind == "non_negative":
-            n = f"(SELECT count(*) FROM {t} WHERE {c} < 0)"
-        elif ck.kind == "unique":
-            n = (f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
-                 f"GROUP BY {c} HAVING count(*) > 1))")
-        elif ck.kind == "accepted_values":
-            values = ", ".join(repr(v) for v in ck.values)
-            n = (f"(SELECT count(DISTINCT {c}) FROM {t} WHERE NOT {missing_sql} "
-                 f"AND {c} NOT IN ({values}))")
-        else:
-            n = (f"(SELECT count(*) FROM {t} x WHERE x.{c} IS NOT NULL AND NOT EXISTS "
-                 f"(SELECT 1 FROM {ck.parent} p WHERE p.{ck.parent_column} = x.{c}))")
-        parts.append(f"SELECT '{ck.layer}' AS layer, '{t}' AS table_name, '{c}' AS column_name, "
-                     f"'{ck.kind}' AS check_name, CAST({n} AS BIGINT) AS failures")
+
+
+def _check_report_sql() -> str:
+    parts = [f"SELECT '{ck.layer}' AS layer, '{ck.table}' AS table_name, "
+             f"'{ck.column}' AS column_name, '{ck.kind}' AS check_name, "
+             f"CAST({duck_check_failures(ck)} AS BIGINT) AS failures"
+             for ck in DECLARED_CHECKS]
     body = ("SELECT layer, table_name, column_name, check_name, failures, "
             "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ("
             + "\nUNION ALL\n".join(parts) + ") r")
-    return with_staged(body, ctes=ctes)
+    return with_staged(body, ctes=duck_fact_ctes())
 
 
 CHECK_REPORT_SQL = _check_report_sql()

@@ -71,6 +71,7 @@ CASES = [
     (jobs.heavy_hitter_products, approx.HEAVY_HITTER_PRODUCTS_SQL),
     (jobs.product_pair_affinity, baskets.PRODUCT_PAIR_AFFINITY_SQL),
     (jobs.load_raw_tables, build.LOAD_RAW_TABLES_SQL),
+    (jobs.checked_build, build.CHECKED_BUILD_SQL),
     (jobs.publish_staging_views, build.PUBLISH_STAGING_VIEWS_SQL),
     (jobs.publish_daily_sales_partitions, build.PUBLISH_DAILY_SALES_PARTITIONS_SQL),
     (jobs.incremental_daily_sales, build.INCREMENTAL_DAILY_SALES_SQL),
