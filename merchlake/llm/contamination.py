@@ -20,14 +20,12 @@ from merchlake.llm.tables import Steps, read_table
 SPAN = 10
 GRAM = 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Everything in ASCII but digits and lower-case letters.
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: A word before lower-casing.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Everything in ASCII but digits and letters.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def _words(lowered: Column) -> Column:
-    return F.coalesce(F.array_remove(F.split(lowered, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
+def _words(text: Column) -> Column:
+    return F.coalesce(F.array_remove(F.split(text, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
 def _hash(words: str, start: str, length: int, *seed: str) -> str:
@@ -109,7 +107,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
                                       F.collect_set("items").alias("items"))
              .select("id", F.expr(covered).alias("n_hit"),
                      F.expr("array_sort(transform(array_distinct(flatten(items)), x -> string(x)))").alias("items")))
-    return (texts.select("id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    return (texts.select("id", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
             .join(found, "id", "left")
             .select(F.col("id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
