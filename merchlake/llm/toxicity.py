@@ -85,7 +85,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(strongest + self.bias, -30, 30))))
 
 
-def train(texts: list[str], toxic: np.ndarray, turns: int = 240, seed: int = 7) -> ToxicityModel:
+def train(texts: list[str], toxic: np.ndarray, turns: int = 150, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax layer by gradient descent over all texts at once.
 
     The first turns spread each label over all passages of a text; later ones only follow
