@@ -49,10 +49,10 @@ def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     tokenizer = SparkTokenizer(spark)
     encoded = docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"),
-                          tokenizer.encode("text").alias("token_ids"))
+                          tokenizer.round_trip("text").alias("both"))
     return encoded.select(
-        "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
-        (F.sha2(tokenizer.decode("token_ids"), 256) == F.col("digest")).alias("round_trip"))
+        "doc_id", "lang", "source", (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"),
+        F.col("both.ids").alias("token_ids"), (F.sha2("both.decoded", 256) == F.col("digest")).alias("round_trip"))
 
 
 STAGES = [

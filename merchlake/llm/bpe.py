@@ -27,7 +27,9 @@ from merchlake.llm.tables import read_table
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The published split pattern of the vocabulary; no token crosses its matches.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 400_000
+#: Encoded pieces and pairs of tokens that a worker remembers.
+KEPT_PIECES = 150_000
+KEPT_PAIRS = 300_000
 
 
 class PieceCache(dict):
@@ -49,8 +51,8 @@ class PieceCache(dict):
 class BytePairEncoder:
     """Encodes texts to token ids and back. ``ranks`` has the id of each token's bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, kept_pieces: int = KEPT_PIECES):
-        self.ranks, self.pattern, self.kept_pieces = ranks, pattern, kept_pieces
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
+        self.ranks, self.pattern = ranks, pattern
         self.split = regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
@@ -58,11 +60,11 @@ class BytePairEncoder:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.neighbours: dict[tuple[int, int], bool] = {}
-        self.pieces = PieceCache(self, kept_pieces)
+        self.neighbours: dict[int, bool] = {}
+        self.pieces = PieceCache(self, KEPT_PIECES)
 
     def __reduce__(self):
-        return BytePairEncoder, (self.ranks, self.pattern, self.kept_pieces)
+        return BytePairEncoder, (self.ranks, self.pattern)
 
     def merge(self, data: bytes) -> list[int]:
         """Token ids by merging the pair of lowest rank until none is left."""
@@ -78,12 +80,13 @@ class BytePairEncoder:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoded piece."""
-        known = self.neighbours.get((left, right))
+        pair = left << 32 | right
+        known = self.neighbours.get(pair)
         if known is None:
-            if len(self.neighbours) >= 4 * self.kept_pieces:
+            if len(self.neighbours) >= KEPT_PAIRS:
                 self.neighbours.clear()
             joined = self.tokens[left] + self.tokens[right]
-            known = self.neighbours[left, right] = joined not in self.ranks and self.merge(joined) == [left, right]
+            known = self.neighbours[pair] = joined not in self.ranks and self.merge(joined) == [left, right]
         return known
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -111,9 +114,10 @@ class BytePairEncoder:
         """Token ids as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed token ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def decode(tokens: dict[int, bytes], ids: bytes) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -128,7 +132,9 @@ class SparkTokenizer:
     def __init__(self, spark: SparkSession, path: str | None = None):
         """``path`` names a rank file; by default, that of the folder in TOKENIZER_DIR."""
         ranks = read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-        self.encoder = spark.sparkContext.broadcast(BytePairEncoder(ranks))
+        encoder = BytePairEncoder(ranks)
+        self.encoder = spark.sparkContext.broadcast(encoder)
+        self.tokens = spark.sparkContext.broadcast(encoder.tokens)
 
     def encode(self, text: Column | str) -> Column:
         """Binary column of packed token ids; null and empty texts have none.
@@ -145,19 +151,35 @@ class SparkTokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """Binary column of the bytes behind packed token ids; null gives no bytes."""
-        encoder = self.encoder
+        tokens = self.tokens
 
         @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in batches:
-                yield pa.array([encoder.value.decode(ids.as_py() or b"") for ids in column], pa.binary())
+                yield pa.array([decode(tokens.value, ids.as_py() or b"") for ids in column], pa.binary())
         return decode_ids(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Struct of packed token ids (``ids``) and the bytes decoded from them (``decoded``).
+
+        One worker does both, which needs half the memory of two separate columns.
+        """
+        encoder, tokens = self.encoder, self.tokens
+
+        @F.arrow_udf("ids binary, decoded binary")
+        def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                ids = [encoder.value.encode(text.as_py() or "") for text in texts]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array([decode(tokens.value, one) for one in ids], pa.binary())],
+                    ["ids", "decoded"])
+        return both_ways(text)
+
 
 def tokenization_report(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text decoded from them."""
     tokenizer = SparkTokenizer(spark, ranks_path)
-    encoded = read_table(spark, folder, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select("doc_id", "ids", tokenizer.decode("ids").alias("decoded")).select(
+    encoded = read_table(spark, folder, "documents").select("doc_id", tokenizer.round_trip("text").alias("both"))
+    return encoded.select("doc_id", "both.*").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

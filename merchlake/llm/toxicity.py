@@ -44,7 +44,7 @@ def subwords(word: str) -> list[int]:
 class WordScores(dict):
     """Toxicity of words, computed when first asked for; emptied at its limit."""
 
-    def __init__(self, values: np.ndarray, limit: int = 300_000):
+    def __init__(self, values: np.ndarray, limit: int = 150_000):
         super().__init__()
         self.values_by_bucket, self.limit = values, limit
 
