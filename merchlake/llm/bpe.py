@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -28,21 +29,28 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The published split pattern of the vocabulary; no token crosses its matches.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces and pairs of tokens that a worker remembers.
-KEPT_PIECES = 150_000
+KEPT_PIECES = 200_000
 KEPT_PAIRS = 300_000
 
 
 class PieceCache(dict):
-    """Encoded pieces of text; emptied when it has grown to its limit."""
+    """Encoded pieces of text.
+
+    A full cache becomes the older generation, from which pieces still in use come back, so
+    frequent words stay known however many rare ones pass.
+    """
 
     def __init__(self, encoder: "BytePairEncoder", limit: int):
         super().__init__()
-        self.encoder, self.limit = encoder, limit
+        self.encoder, self.limit, self.older = encoder, limit, {}
 
     def __missing__(self, piece: str) -> bytes:
+        packed = self.older.pop(piece, None)
+        if packed is None:
+            packed = array("I", self.encoder.encode_piece(piece.encode())).tobytes()
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        packed = np.array(self.encoder.encode_piece(piece.encode()), "<u4").tobytes()
         if len(piece) <= 64:
             self[piece] = packed
         return packed
@@ -94,8 +102,9 @@ class BytePairEncoder:
         if piece in self.ranks:
             return [self.ranks[piece]]
         untried: list[list[int]] = [[] for _ in piece]
+        sizes = self.sizes
         for end, token in self.automaton.iter(piece.decode("latin-1")):
-            untried[end + 1 - self.sizes[token]].append(token)
+            untried[end + 1 - sizes[token]].append(token)
         found: list[int] = []
         place = 0
         while place < len(piece):
@@ -103,9 +112,9 @@ class BytePairEncoder:
                 token = untried[place].pop()
                 if not found or self.fits(found[-1], token):
                     found.append(token)
-                    place += self.sizes[token]
+                    place += sizes[token]
             elif found:
-                place -= self.sizes[found.pop()]
+                place -= sizes[found.pop()]
             else:
                 raise ValueError("the vocabulary has no token for some byte")
         return found
