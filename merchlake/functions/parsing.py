@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus sign, digits, optional point with at most two digits.
-MONEY_PATTERN = r"^-?[0-9]+(\\.[0-9]{0,2})?$"
+MONEY_PATTERN = r"^-?[0-9]+(\\.[0-9]{0,2})?\\z"
 # A date written yyyy-mm-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 
 def money_sql(name: str) -> str:

@@ -74,31 +74,61 @@ def _sales_inputs(spark, folder):
             staged(spark, folder, "stores"), staged(spark, folder, "brands"))
 
 
-def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def daily_sales_of(spark: SparkSession, folder: str) -> DataFrame:
     return marts.daily_sales(*_sales_inputs(spark, folder))
 
 
-def store_performance(spark: SparkSession, folder: str) -> DataFrame:
+def store_performance_of(spark: SparkSession, folder: str) -> DataFrame:
     return marts.store_performance(*_sales_inputs(spark, folder))
 
 
-def inventory_availability(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_availability_of(spark: SparkSession, folder: str) -> DataFrame:
     return marts.inventory_availability(
         staged(spark, folder, "inventory"), staged(spark, folder, "stores"),
         staged(spark, folder, "products"), staged(spark, folder, "brands"))
 
 
-def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+def product_return_rates_of(spark: SparkSession, folder: str) -> DataFrame:
     return marts.product_return_rates(
         staged(spark, folder, "order_items"), staged(spark, folder, "order_headers"),
         staged(spark, folder, "order_returns"), staged(spark, folder, "products"),
         staged(spark, folder, "brands"))
 
 
+def _stored_fact(spark: SparkSession, folder: str, name: str, fact: DataFrame) -> DataFrame:
+    """Store ``fact`` in the folder's marts database, replacing the last build; read it back."""
+    from merchlake.sources.catalog import ensure_database, publish_table, read_model
+    database, location = _kept_database(spark, "marts", folder)
+    ensure_database(spark, database, location)
+    publish_table(fact, name, database, location)
+    return read_model(spark, name, database)
+
+
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily sales fact table, built anew."""
+    return _stored_fact(spark, folder, "fct_daily_sales", daily_sales_of(spark, folder))
+
+
+def store_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored store performance fact table, built anew."""
+    return _stored_fact(spark, folder, "fct_store_performance", store_performance_of(spark, folder))
+
+
+def inventory_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored inventory availability fact table, built anew."""
+    return _stored_fact(spark, folder, "fct_inventory_availability",
+                        inventory_availability_of(spark, folder))
+
+
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored return rate fact table, built anew."""
+    return _stored_fact(spark, folder, "fct_return_rates", product_return_rates_of(spark, folder))
+
+
 def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.sales_reconciliation(daily_sales(spark, folder),
-                                      store_performance(spark, folder),
-                                      product_return_rates(spark, folder))
+    return marts.sales_reconciliation(daily_sales_of(spark, folder),
+                                      store_performance_of(spark, folder),
+                                      product_return_rates_of(spark, folder))
 
 
 # --- current versions --------------------------------------------------------
@@ -111,10 +141,10 @@ def _stored_current(spark: SparkSession, folder: str, table: str, key: str,
     ``batch_months`` splits it by load time; the result is the same either way.
     """
     from merchlake.plans import build
-    from merchlake.session import fresh_folder
+    from merchlake.session import kept_folder
     rows = staged(spark, folder, table)
     ends = build.load_time_batches(rows, months=batch_months)
-    return build.maintain_current(spark, rows, key, fresh_folder(spark, f"current_{table}"),
+    return build.maintain_current(spark, rows, key, kept_folder(spark, f"current_{table}", folder, table),
                                   ends)
 
 
@@ -136,9 +166,9 @@ def current_customers(spark: SparkSession, folder: str) -> DataFrame:
 def customer_tier_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stored loyalty-tier history, maintained batch by batch from customer deliveries."""
     from merchlake.plans import build
-    from merchlake.session import fresh_folder
+    from merchlake.session import kept_folder
     rows = staged(spark, folder, "customers")
-    return build.maintain_tier_history(spark, rows, fresh_folder(spark, "tier_history"),
+    return build.maintain_tier_history(spark, rows, kept_folder(spark, "tier_history", folder, "customers"),
                                        build.load_time_batches(rows))
 
 
@@ -259,16 +289,12 @@ def cast_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Route raw lines to a clean and a quarantine table; return both, read back."""
-    import os
     from merchlake.plans import audits, build
-    from merchlake.session import fresh_folder
+    from merchlake.session import kept_folder
     decisions = audits.quarantine_order_lines(read_raw(spark, folder, "order_items"),
                                               read_raw(spark, folder, "order_headers"),
                                               read_raw(spark, folder, "products"))
-    root = fresh_folder(spark, "order_line_quarantine")
-    clean, held = os.path.join(root, "clean_lines"), os.path.join(root, "quarantined_lines")
-    build.write_quarantine(decisions, clean, held)
-    return build.read_quarantine_decisions(spark, clean, held)
+    return build.write_quarantine(decisions, kept_folder(spark, "order_line_quarantine", folder))
 
 
 # --- customers ---------------------------------------------------------------
@@ -491,62 +517,62 @@ def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- whole builds, publishing and incremental maintenance ----------------------
 
-def _new_database(spark: SparkSession, label: str) -> tuple[str, str]:
-    import uuid
-    from merchlake.session import fresh_folder
-    return f"{label}_{uuid.uuid4().hex[:10]}", fresh_folder(spark, label)
+def _kept_database(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
+    """Name and location of the database that ``job`` replaces on every run over ``folder``."""
+    from merchlake.session import kept_database, kept_folder
+    return kept_database(job, folder), kept_folder(spark, job, folder)
 
 
 def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import build
-    database, location = _new_database(spark, "raw_build")
+    database, location = _kept_database(spark, "raw_build", folder)
     return build.load_raw_tables(spark, folder, database, location)
 
 
 def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import build
-    database, location = _new_database(spark, "staging_build")
+    database, location = _kept_database(spark, "staging_build", folder)
     build.load_raw_tables(spark, folder, database, location)
     return build.publish_staging_views(spark, database)
 
 
 def checked_build(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import build
-    database, location = _new_database(spark, "checked_build")
+    database, location = _kept_database(spark, "checked_build", folder)
     return build.checked_build(spark, folder, database, location)
 
 
 def publish_daily_sales_partitions(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import build
-    from merchlake.session import fresh_folder
-    return build.publish_daily_sales_partitions(daily_sales(spark, folder),
-                                                fresh_folder(spark, "daily_sales_by_month"))
+    from merchlake.session import kept_folder
+    return build.publish_daily_sales_partitions(daily_sales_of(spark, folder),
+                                                kept_folder(spark, "daily_sales_by_month", folder, "order_headers"))
 
 
 def incremental_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import build
-    from merchlake.session import fresh_folder
+    from merchlake.session import kept_folder
     orders = staged(spark, folder, "order_headers")
     items = staged(spark, folder, "order_items")
     ends = build.monthly_batch_ends(orders, items, months=12)
     return build.incremental_daily_sales(spark, orders, items, staged(spark, folder, "stores"),
                                          staged(spark, folder, "brands"),
-                                         fresh_folder(spark, "incremental_daily_sales"), ends)
+                                         kept_folder(spark, "incremental_daily_sales", folder, "order_items"), ends)
 
 
 def stream_order_items_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    from merchlake.session import fresh_folder
+    from merchlake.session import kept_folder
     from merchlake.streaming import ingest
-    state = fresh_folder(spark, "line_ingest")
+    state = kept_folder(spark, "line_ingest", folder, "order_items")
     ingest.run_line_ingest(spark, ingest.line_stream(spark, folder), state)
     ingest.publish_ingest_outputs(spark, state)
     return ingest.current_clean_lines(spark, state)
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    from merchlake.session import fresh_folder
+    from merchlake.session import kept_folder
     from merchlake.streaming import daily, ingest
-    state = fresh_folder(spark, "stream_daily_sales")
+    state = kept_folder(spark, "stream_daily_sales", folder, "order_items")
     daily.run_stream_daily_sales(spark, ingest.line_stream(spark, folder),
                                  current_orders_of(spark, folder),
                                  staged(spark, folder, "stores"), staged(spark, folder, "brands"),

@@ -1,74 +1,99 @@
-"""Upsert of re-delivered rows into a stored current-version table.
-
-The current table is Parquet, partitioned by a hash bucket of its key. A batch
-rewrites only the buckets it touches: their stored rows and the batch rows are
-resolved to the latest version per key, checkpointed (the files being replaced
-are also being read) and written back with dynamic partition overwrite.
-Applying a batch twice, or batches in another order, gives the same table,
-because the latest ``loaded_at`` wins and equal versions are identical rows.
+"""Stored tables that are replaced by version, and upserts of re-delivered rows into them.
+
+A table is a folder of numbered versions. A write makes a new one beside those it may
+still be reading; Spark marks it complete only when all its files are in place. Readers
+take complete versions alone, so a run that stops at any point leaves the last good table,
+and no other step is needed to switch.
+
+The current-version table is cut into hash buckets of its key. A batch writes only the
+buckets it touches; each bucket is read from the newest version that has it. Applying a
+batch twice, or batches in another order, gives the same table, because the latest
+``loaded_at`` wins and equal versions are identical rows.
+
+Earlier versions stay until the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.operators.versions import latest_by
-from merchlake.session import shared_dir
 
 BUCKET_COL = "_bucket"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names below ``path`` on its file system; none where it does not exist."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet data at ``path``, or None when nothing has been stored there yet."""
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not empty."""
+    return bool(_children(spark, path))
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of the table at ``path``, oldest first."""
+    names = sorted(name for name in _children(spark, path) if name.startswith("version-"))
+    return [f"{path}/{name}" for name in names if "_SUCCESS" in _children(spark, f"{path}/{name}")]
+
+
+def write_version(df: DataFrame, path: str, partition_by: str | None = None) -> str:
+    """Store ``df`` as the new version of the table at ``path``; return the version's folder."""
+    spark = df.sparkSession
+    taken = [int(name.removeprefix("version-")) for name in _children(spark, path) if name.startswith("version-")]
+    target = f"{path}/version-{max(taken, default=0) + 1:09d}"
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
+    return target
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``, or None before the first."""
+    versions = complete_versions(spark, path)
+    return spark.read.parquet(versions[-1]) if versions else None
 
 
 def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
+def read_current(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The stored bucketed table, or only some of its buckets; None where nothing is stored."""
+    newest: dict[int, str] = {}
+    for version in complete_versions(spark, path):
+        for name in _children(spark, version):
+            if name.startswith(f"{BUCKET_COL}="):
+                newest[int(name.partition("=")[2])] = f"{version}/{name}"
+    wanted = [folder for bucket, folder in sorted(newest.items()) if buckets is None or bucket in buckets]
+    return spark.read.parquet(*wanted) if wanted else None
+
+
+def replace_buckets(batch: DataFrame, path: str, key: str, buckets: int, merge) -> DataFrame | None:
+    """Rewrite the buckets that ``batch`` touches with ``merge(stored and new rows)``.
+
+    Returns the merged rows as stored, or None for an empty batch.
+    """
+    spark = batch.sparkSession
+    numbered = with_bucket(batch, key, buckets)
+    # At most ``buckets`` small integers.
+    touched = sorted(row[0] for row in numbered.select(BUCKET_COL).distinct().collect())
+    if not touched:
+        return None
+    stored = read_current(spark, path, touched)
+    rows = batch if stored is None else stored.select(*batch.columns).unionByName(batch)
+    write_version(with_bucket(merge(rows), key, buckets), path, BUCKET_COL)
+    return read_current(spark, path, touched)
+
+
 def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str,
                   order_col: str = "loaded_at", buckets: int = 16,
                   keep_earliest: bool = False, identical_ties: bool = True) -> None:
     """Merge ``batch`` into the current table at ``path`` (latest ``order_col`` per ``key``,
     or the earliest with ``keep_earliest``)."""
-    shared_dir(spark)
-    cols = batch.columns
-    b = with_bucket(batch, key, buckets)
-    # At most ``buckets`` small integers: the partitions this batch rewrites.
-    touched = sorted(r[0] for r in b.select(BUCKET_COL).distinct().collect())
-    if not touched:
-        return
-    existing = read_if_exists(spark, path)
-    merged_input = b
-    if existing is not None:
-        old = existing.filter(F.col(BUCKET_COL).isin(touched)).select(*cols, BUCKET_COL)
-        merged_input = old.unionByName(b)
-    merged = latest_by(merged_input, [key], order_col, earliest=keep_earliest,
-                       identical_ties=identical_ties)
-    if existing is not None:
-        # The files being replaced are also being read: cut the lineage first.
-        merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(path))
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored current table without its bucket column, or None before the first batch."""
-    df = read_if_exists(spark, path)
-    return None if df is None else df.drop(BUCKET_COL)
+    replace_buckets(batch, path, key, buckets, lambda rows: latest_by(
+        rows, [key], order_col, earliest=keep_earliest, identical_ties=identical_ties))

@@ -4,10 +4,9 @@ Landed tables receive corrections as new rows with a later ``loaded_at``; the
 current version of a key is the row with the greatest ``loaded_at``, and rows
 sharing key and ``loaded_at`` are identical copies.
 
-The default plan uses only hash operators, so nothing is sorted however large
-the table: the greatest ``loaded_at`` per key is a partial hash aggregation that
-reads just two columns, the rows holding it are picked with a shuffled hash
-join on (key, loaded_at), and the identical copies collapse in a hash
+The greatest ``loaded_at`` per key is a partial aggregation that reads just two
+columns. The rows holding it are picked with a join on the key, whose strategy is
+left to Spark: it can spill and split hot keys. Identical copies collapse in a
 distinct that reuses the join's partitioning. When ties may differ, a single
 ``max_by`` aggregation picks one of them instead.
 """
@@ -32,7 +31,7 @@ def latest_by(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_at",
     if identical_ties:
         pick = F.min if earliest else F.max
         marks = df.groupBy(*keys).agg(pick(order_col).alias("_pick"))
-        chosen = (df.join(marks.hint("shuffle_hash"), keys)
+        chosen = (df.join(marks, keys)
                   .filter(F.col(order_col) == F.col("_pick")).drop("_pick"))
         return chosen.distinct().select(*df.columns)
     pick_by = F.min_by if earliest else F.max_by

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchlake.functions.parsing import parse_fails, parse_money
-from merchlake.operators.joins import broadcast_all_if_small, broadcast_if_small
+from merchlake.operators.joins import broadcast_if_small, parent_rows
 from merchlake.operators.versions import latest_by
 from merchlake.plans.staging import with_staged
 from merchlake.sources.schemas import (ENUMS, PRIMARY_KEYS, RAW_COLUMNS, RELATIONSHIPS,
@@ -58,9 +58,7 @@ def audit_primary_keys(raw: dict[str, DataFrame]) -> DataFrame:
 def audit_foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:
     """Raw child rows whose foreign key is NULL or unresolved, for the 12 relationships."""
     parts = []
-    key_sets = broadcast_all_if_small({
-        (r.parent, r.parent_column): raw[r.parent].select(r.parent_column)
-        .filter(F.col(r.parent_column).isNotNull()).distinct() for r in RELATIONSHIPS})
+    key_sets = parent_rows(raw, {(r.parent, r.parent_column) for r in RELATIONSHIPS})
     for rel in RELATIONSHIPS:
         child = raw[rel.child]
         first = child.columns[0]

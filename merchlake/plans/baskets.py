@@ -2,8 +2,8 @@
 
 A basket is the set of distinct products of one kept order. Itemsets are mined
 with Spark ML's parallel FP-growth, which shards conditional transactions by
-item instead of emitting every pair of every basket; pairs are the size-two
-itemsets that reach the support threshold.
+item. Pairs are counted directly, combined before the shuffle: mining itemsets of
+every size just to keep those of two products would be exponential for equal baskets.
 """
 
 from __future__ import annotations
@@ -42,6 +42,23 @@ def _mine(b: DataFrame, min_count_of) -> tuple[DataFrame, DataFrame]:
     return model.freqItemsets, n
 
 
+def _pairs(b: DataFrame, large: int = 100) -> DataFrame:
+    """Each pair of products of each basket, the smaller id first.
+
+    Baskets of over ``large`` products are first cut into one row per product and its
+    partners, and those rows are dealt to all tasks, so one huge basket fills no task.
+    """
+    pairs = b.filter(F.size("items") <= large).select(F.inline(F.expr(
+        "flatten(transform(items, (a, i) -> transform(slice(items, i + 2, size(items)), "
+        "b -> struct(a AS product_a, b AS product_b))))")))
+    split = (b.filter(F.size("items") > large)
+             .select(F.posexplode("items").alias("_at", "product_a"), "items")
+             .select("product_a", F.expr("slice(items, _at + 2, size(items))").alias("partners"))
+             .repartition(F.xxhash64("product_a", F.size("partners")))
+             .select("product_a", F.explode("partners").alias("product_b")))
+    return pairs.unionByName(split)
+
+
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Every product set contained in at least ceil(min_support x N) baskets."""
     import math
@@ -56,17 +73,11 @@ def product_pair_affinity(lines: DataFrame, min_pair_orders: int = 5) -> DataFra
     """Pairs bought together in at least ``min_pair_orders`` baskets, with support,
     confidence both ways and lift."""
     b = _stored_baskets(lines)
-    sets, n = _mine(b, lambda _n: min_pair_orders)
-    if isinstance(n, DataFrame):
-        return b.sparkSession.createDataFrame(
-            [], "product_a bigint, product_b bigint, pair_orders bigint, orders_a bigint, "
-                "orders_b bigint, support double, confidence_a_b double, "
-                "confidence_b_a double, lift double")
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("_p"),
-                                                       F.col("freq").alias("_f"))
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").alias("pair_orders"))
+    n = b.count()
+    singles = (b.select(F.explode("items").alias("_p")).groupBy("_p").agg(F.count(F.lit(1)).alias("_f"))
+               .filter(F.col("_f") >= min_pair_orders))
+    pairs = (_pairs(b).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
+             .filter(F.col("pair_orders") >= min_pair_orders))
     j = (pairs.join(singles.withColumnRenamed("_p", "product_a")
                     .withColumnRenamed("_f", "orders_a"), "product_a")
          .join(singles.withColumnRenamed("_p", "product_b")

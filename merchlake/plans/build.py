@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchlake.operators.merge import read_current, read_if_exists, upsert_latest
+from merchlake.operators.merge import (BUCKET_COL, read_current, read_version, replace_buckets,
+                                       upsert_latest, with_bucket, write_version)
 from merchlake.plans import checks, marts
 from merchlake.plans.staging import STAGED_NAMES, staging_select_sql
 from merchlake.plans.staging import with_staged as _with_staged
@@ -180,34 +181,23 @@ def publish_daily_sales_partitions(daily: DataFrame, path: str) -> DataFrame:
 
 # --- quarantine of order lines -------------------------------------------------
 
-def write_quarantine(decisions: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Route lines from ``audits.quarantine_order_lines`` to a clean table and a
-    quarantine table that keeps the raw values and the reasons."""
-    d = decisions.persist()
-    d.filter(~F.col("is_quarantined")).drop("is_quarantined", "reasons") \
-        .write.mode("overwrite").parquet(clean_path)
-    d.filter(F.col("is_quarantined")).drop("is_quarantined") \
-        .write.mode("overwrite").parquet(quarantine_path)
-    d.unpersist()
-
-
-def read_quarantine_decisions(spark: SparkSession, clean_path: str,
-                              quarantine_path: str) -> DataFrame:
-    """Every stored line with its quarantine flag and reasons, from both tables."""
-    clean = spark.read.parquet(clean_path).select(
-        "order_item_id", F.col("loaded_at").cast("timestamp").alias("loaded_at"),
-        F.lit(False).alias("is_quarantined"),
-        F.array().cast("array<string>").alias("reasons"))
-    held = spark.read.parquet(quarantine_path).select(
-        "order_item_id", F.col("loaded_at").cast("timestamp").alias("loaded_at"),
-        F.lit(True).alias("is_quarantined"), "reasons")
-    return clean.unionByName(held)
+def write_quarantine(decisions: DataFrame, path: str) -> DataFrame:
+    """Store lines from ``audits.quarantine_order_lines`` in one pass, clean and quarantined
+    ones in folders of their own; return every stored line with its flag and reasons.
+
+    Quarantined lines keep their raw values; clean ones have no reasons.
+    """
+    version = write_version(decisions, path, "is_quarantined")
+    return decisions.sparkSession.read.schema(decisions.schema).parquet(version).select(
+        "order_item_id", F.col("loaded_at").cast("timestamp").alias("loaded_at"), "is_quarantined",
+        F.when(F.col("is_quarantined"), F.col("reasons"))
+        .otherwise(F.array().cast("array<string>")).alias("reasons"))
 
 
 # --- incremental daily sales ------------------------------------------------------
 
 def _progress(spark: SparkSession, state: str):
-    df = read_if_exists(spark, os.path.join(state, "progress"))
+    df = read_version(spark, os.path.join(state, "progress"))
     if df is None:
         return None
     return df.agg(F.max("batch_end")).first()[0]
@@ -219,25 +209,27 @@ def _date_eq(left: DataFrame, right: DataFrame, col: str, how: str) -> DataFrame
 
 def apply_sales_batch(spark: SparkSession, state: str, batch_orders: DataFrame,
                       batch_items: DataFrame, stores: DataFrame, brands: DataFrame,
-                      buckets: int = 16) -> None:
+                      batch_name: str, buckets: int = 16) -> None:
     """Merge one batch of staged order and line rows and refresh the daily groups it touches.
 
     Touched groups are the order dates of the affected orders before and after
     the merge; those dates are recomputed from the current tables and replace
     their stored rows, so corrected or cancelled orders leave their old groups
-    and groups left without lines disappear.
+    and groups left without lines disappear. The dates before the merge are stored
+    under ``batch_name`` first: a batch applied again after a stop still knows them.
     """
     orders_path = os.path.join(state, "current_orders")
     items_path = os.path.join(state, "current_items")
     daily_path = os.path.join(state, "daily_sales")
     ids = (batch_orders.select("order_id").unionByName(batch_items.select("order_id"))
            .distinct())
+    dates_path = os.path.join(state, "dates_before", batch_name)
     before = read_current(spark, orders_path)
-    old_dates = None
-    if before is not None:
-        old_dates = (before.join(ids, "order_id", "left_semi")
-                     .select(F.col("order_date").alias("_d")).distinct()
-                     .checkpoint(eager=True))
+    old_dates = read_version(spark, dates_path)
+    if old_dates is None and before is not None:
+        write_version(before.join(ids, "order_id", "left_semi")
+                      .select(F.col("order_date").alias("_d")).distinct(), dates_path)
+        old_dates = read_version(spark, dates_path)
     upsert_latest(spark, batch_orders, orders_path, "order_id", buckets=buckets)
     upsert_latest(spark, batch_items, items_path, "order_item_id", buckets=buckets)
     cur_orders = read_current(spark, orders_path)
@@ -251,13 +243,13 @@ def apply_sales_batch(spark: SparkSession, state: str, batch_orders: DataFrame,
     touched_orders = _date_eq(cur_orders, F.broadcast(touched), "order_date",
                               "left_semi")
     fresh = marts.daily_sales(cur_items, touched_orders, stores.distinct(), brands.distinct())
-    stored = read_if_exists(spark, daily_path)
+    stored = read_version(spark, daily_path)
     if stored is None:
         result = fresh
     else:
         kept = _date_eq(stored, F.broadcast(touched), "order_date", "left_anti")
         result = kept.unionByName(fresh)
-    result.checkpoint(eager=True).write.mode("overwrite").parquet(daily_path)
+    write_version(result, daily_path)
 
 
 def incremental_daily_sales(spark: SparkSession, order_headers: DataFrame,
@@ -281,11 +273,10 @@ def incremental_daily_sales(spark: SparkSession, order_headers: DataFrame,
                 cond = cond & (F.col("loaded_at") > F.lit(lower))
             return df.filter(cond)
         apply_sales_batch(spark, state, window(order_headers), window(order_items),
-                          stores, brands)
-        (spark.createDataFrame([(end,)], "batch_end timestamp").write.mode("append")
-         .parquet(os.path.join(state, "progress")))
+                          stores, brands, end.strftime("%Y%m%dT%H%M%S%f"))
+        write_version(spark.createDataFrame([(end,)], "batch_end timestamp"), os.path.join(state, "progress"))
         lower = end
-    stored = read_if_exists(spark, os.path.join(state, "daily_sales"))
+    stored = read_version(spark, os.path.join(state, "daily_sales"))
     if stored is None:
         empty = order_items.limit(0)
         return marts.daily_sales(empty, order_headers.limit(0), stores, brands)
@@ -379,8 +370,6 @@ def maintain_current(spark: SparkSession, staged: DataFrame, key: str, path: str
     restarted leaves the same table; the result is the latest row per ``key``
     whatever the batch boundaries.
     """
-    from merchlake.operators.merge import BUCKET_COL
-
     shared_dir(spark)
     lower = None
     for end in sorted(batch_ends):
@@ -417,7 +406,6 @@ def maintain_tier_history(spark: SparkSession, customers: DataFrame, path: str,
     """
     import os
 
-    from merchlake.operators.merge import BUCKET_COL, with_bucket
     from merchlake.plans.current import customer_tier_history
 
     deliveries_path = os.path.join(path, "deliveries")
@@ -429,22 +417,12 @@ def maintain_tier_history(spark: SparkSession, customers: DataFrame, path: str,
         if lower is not None:
             cond = cond & (F.col("loaded_at") > F.lit(lower))
         lower = end
-        batch = with_bucket(customers.filter(cond)
-                            .select("customer_id", "loyalty_tier", "loaded_at").distinct(),
-                            "customer_id", buckets)
-        touched = sorted(r[0] for r in batch.select(BUCKET_COL).distinct().collect())
-        if not touched:
-            continue
-        old = read_if_exists(spark, deliveries_path)
-        merged = batch if old is None else \
-            old.filter(F.col(BUCKET_COL).isin(touched)).unionByName(batch)
-        merged = merged.distinct().checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET_COL).parquet(deliveries_path))
-        history = with_bucket(customer_tier_history(merged.drop(BUCKET_COL)), "customer_id",
-                              buckets)
-        (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET_COL).parquet(history_path))
+        batch = customers.filter(cond).select("customer_id", "loyalty_tier", "loaded_at").distinct()
+        merged = replace_buckets(batch, deliveries_path, "customer_id", buckets, DataFrame.distinct)
+        if merged is not None:
+            # Whole buckets of deliveries, so their histories replace what is stored.
+            write_version(with_bucket(customer_tier_history(merged), "customer_id", buckets),
+                          history_path, BUCKET_COL)
     stored = read_current(spark, history_path)
     if stored is None:
         return customer_tier_history(customers.limit(0))

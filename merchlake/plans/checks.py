@@ -20,9 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchlake.operators.joins import broadcast_all_if_small, broadcast_if_small
+from merchlake.operators.joins import broadcast_all_if_small, parent_rows
 from merchlake.plans.staging import with_staged
-from merchlake.sources.schemas import ENUMS, RELATIONSHIPS, REQUIRED_COLUMNS, UNIQUE_COLUMNS
+from merchlake.sources.schemas import DIMENSIONS, ENUMS, RELATIONSHIPS, REQUIRED_COLUMNS, UNIQUE_COLUMNS
+
+
+#: The kinds of check that ``check_report`` evaluates.
+KINDS = {"not_null", "unique", "relationships", "accepted_values", "non_negative"}
 
 
 def missing(df: DataFrame, column: str) -> Column:
@@ -48,8 +52,8 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def parent_keys(parent: DataFrame, field: str) -> DataFrame:
-    """Distinct non-NULL values of ``parent.field``."""
-    return parent.select(field).filter(F.col(field).isNotNull()).distinct()
+    """Non-NULL values of ``parent.field``, repeats included: an anti join needs no others."""
+    return parent.select(field).filter(F.col(field).isNotNull())
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame,
@@ -59,7 +63,7 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame,
     ``keys`` may pass the parent's key set already prepared (and size-checked).
     """
     if keys is None:
-        keys = broadcast_if_small(parent_keys(parent, field))
+        keys = parent_keys(parent, field)
     keys = keys.withColumnRenamed(field, column) if field != column else keys
     return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
@@ -114,9 +118,7 @@ def duplicate_key_report(raw: dict[str, DataFrame]) -> DataFrame:
 def orphan_key_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Raw child rows whose non-NULL foreign key has no parent, for the 12 relationships."""
     parts = []
-    keys = broadcast_all_if_small({(r.parent, r.parent_column):
-                                   parent_keys(raw[r.parent], r.parent_column)
-                                   for r in RELATIONSHIPS})
+    keys = parent_rows(raw, {(r.parent, r.parent_column) for r in RELATIONSHIPS})
     for rel in RELATIONSHIPS:
         child = raw[rel.child]
         first = child.columns[0]
@@ -294,6 +296,9 @@ def check_report(models: dict[str, DataFrame],
     """
     import uuid
 
+    unknown = sorted({ck.kind for ck in checks} - KINDS)
+    if unknown:
+        raise ValueError(f"unknown kinds of check: {', '.join(unknown)}; known are {', '.join(sorted(KINDS))}")
     spark = next(iter(models.values())).sparkSession
     tag = uuid.uuid4().hex[:8]
     used = sorted({ck.table for ck in checks} | {ck.parent for ck in checks if ck.parent})
@@ -334,10 +339,12 @@ def check_report(models: dict[str, DataFrame],
     rels = [(i, ck) for i, ck in enumerate(checks) if ck.kind == "relationships"]
     rel_sql = None
     if rels:
-        keysets = {(ck.parent, ck.parent_column): parent_keys(models[ck.parent], ck.parent_column)
-                   for _, ck in rels}
-        sized = broadcast_all_if_small(keysets)
-        small = {k for k in keysets if sized[k] is not keysets[k]}
+        # Staged tables keep every row of their raw table, so they are dimensions alike.
+        dims = {(ck.parent, ck.parent_column): models[ck.parent].select(ck.parent_column)
+                .filter(F.col(ck.parent_column).isNotNull()) for _, ck in rels
+                if ck.parent.removeprefix("stg_") in DIMENSIONS}
+        sized = broadcast_all_if_small(dims)
+        small = {k for k in dims if sized[k] is not dims[k]}
         orphan_parts, big_children, big_parents = [], [], []
         for i, ck in rels:
             child = (f"SELECT CAST(`{ck.column}` AS BIGINT) AS _k FROM {view[ck.table]} "

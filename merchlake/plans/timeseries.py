@@ -106,14 +106,15 @@ def store_sales_anomalies(lines: DataFrame, window_days: int = 28,
     # the order in which rows are added.
     x = F.col("net_sales").cast("double")
     s1 = F.coalesce(F.sum("net_sales").over(w), F.lit(0)).cast("double")
-    s2 = F.coalesce(F.sum(F.col("net_sales") * F.col("net_sales")).over(w), F.lit(0)) \
-        .cast("double")
+    # n * sum(x * x) - sum(x) ** 2 in whole cents: exactly zero for a constant baseline.
+    cents = (F.col("net_sales") * 100).cast("decimal(18,0)")
+    total = F.coalesce(F.sum(cents).over(w), F.lit(0)).cast("decimal(19,0)")
+    squares = F.coalesce(F.sum((cents * cents).cast("decimal(34,0)")).over(w), F.lit(0)).cast("decimal(35,0)")
+    spread = (squares * window_days).cast("decimal(38,0)") - (total * total).cast("decimal(38,0)")
     scored = daily.select("store_id", "order_date", "net_sales",
                           (s1 / window_days).alias("baseline_mean"),
-                          (s2 / window_days).alias("_m2"),
+                          (F.sqrt(spread.cast("double")) / (100 * window_days)).alias("baseline_sd"),
                           F.datediff("order_date", first).alias("_age"))
-    scored = scored.withColumn("baseline_sd", F.sqrt(F.greatest(
-        F.col("_m2") - F.col("baseline_mean") * F.col("baseline_mean"), F.lit(0.0))))
     scored = scored.withColumn("z_score", (x - F.col("baseline_mean")) / F.col("baseline_sd"))
     return (scored.filter((F.col("_age") >= window_days) & (F.col("baseline_sd") > 0)
                           & (F.abs("z_score") > threshold))
@@ -203,22 +204,16 @@ STORE_SALES_ANOMALIES_SQL = with_staged("""
 SELECT store_id, order_date, net_sales, baseline_mean, baseline_sd,
   (CAST(net_sales AS DOUBLE) - baseline_mean) / baseline_sd AS z_score
 FROM (
-  SELECT d.store_id, d.order_date, d.net_sales,
-    CAST(coalesce((SELECT sum(e.net_sales) FROM sd e WHERE e.store_id = d.store_id
-              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) AS DOUBLE) / 28
-      AS baseline_mean,
-    sqrt(greatest(CAST(coalesce((SELECT sum(e.net_sales * e.net_sales)
-              FROM sd e WHERE e.store_id = d.store_id
-              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) AS DOUBLE) / 28
-      - (CAST(coalesce((SELECT sum(e.net_sales) FROM sd e
-              WHERE e.store_id = d.store_id
-              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) AS DOUBLE) / 28)
-        * (CAST(coalesce((SELECT sum(e.net_sales) FROM sd e
-              WHERE e.store_id = d.store_id
-              AND e.order_date BETWEEN d.order_date - 28 AND d.order_date - 1), 0) AS DOUBLE) / 28),
-      0)) AS baseline_sd,
-    d.order_date - min(d.order_date) OVER (PARTITION BY d.store_id) AS age
-  FROM sd d) t
+  SELECT store_id, order_date, net_sales, CAST(total AS DOUBLE) / 2800 AS baseline_mean,
+    sqrt(CAST(28 * squares - total * total AS DOUBLE)) / 2800 AS baseline_sd, age
+  FROM (
+    SELECT store_id, order_date, net_sales,
+      coalesce(sum(cents) OVER before, 0)::HUGEINT AS total,
+      coalesce(sum(cents * cents) OVER before, 0)::HUGEINT AS squares,
+      order_date - min(order_date) OVER (PARTITION BY store_id) AS age
+    FROM (SELECT *, CAST(net_sales * 100 AS HUGEINT) AS cents FROM sd)
+    WINDOW before AS (PARTITION BY store_id ORDER BY order_date
+                      RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)))
 WHERE age >= 28 AND baseline_sd > 0
   AND abs((CAST(net_sales AS DOUBLE) - baseline_mean) / baseline_sd) > 3
 """, ctes="sd AS (SELECT store_id, order_date, CAST(sum(coalesce(net_amount, 0)) AS DECIMAL(28,2)) "

@@ -8,7 +8,9 @@ large share of rows).
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -54,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="merchlake-")
         sc.setCheckpointDir(current)
         spark.conf.set("spark.checkpoint.dir", current)
@@ -67,3 +71,36 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     root = shared_dir(spark)
     path = os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def kept_folder(spark: SparkSession, job: str, folder: str, table: str | None = None) -> str:
+    """The folder in which ``job`` keeps its state for the landed tables in ``folder``.
+
+    Every run over the same tables gets the same folder, below ``spark.checkpoint.dir``
+    itself and not below the part of it that belongs to one session. A job that adds to its
+    state names the ``table`` it follows: new files beside the oldest one continue the
+    state, while a table that was replaced as a whole starts a new one.
+    """
+    root = shared_dir(spark)
+    root = (spark.conf.get("spark.checkpoint.dir", None) or root).rstrip("/")
+    origin = _oldest_file(spark, f"{folder.rstrip('/')}/{table}.parquet") if table else ""
+    return f"{root}/merchlake/{job}-{_short_name(folder, origin)}"
+
+
+def _oldest_file(spark: SparkSession, path: str) -> str:
+    """Name, time and length of the oldest data file of a table."""
+    jvm = spark.sparkContext._jvm
+    table = jvm.org.apache.hadoop.fs.Path(path)
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [(status.getModificationTime(), status.getPath().getName(), status.getLen())
+             for status in fs.listStatus(table) if not status.getPath().getName().startswith(("_", "."))]
+    return str(min(files, default=""))
+
+
+def kept_database(job: str, folder: str) -> str:
+    """Name of the database in which ``job`` keeps its tables for ``folder``."""
+    return f"{job}_{_short_name(folder)}"
+
+
+def _short_name(folder: str, origin: str = "") -> str:
+    return hashlib.sha256(f"{folder.rstrip('/')}{origin}".encode()).hexdigest()[:12]

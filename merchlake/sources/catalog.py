@@ -1,8 +1,8 @@
 """Table and view sinks of one build, and reading a stored model back by name.
 
 A build writes into one database (the target schema). Tables are external
-Parquet tables with an explicit path below the database folder, replaced on
-every build; staging views are stored SQL over the raw tables and hold no rows.
+Parquet tables below the database folder. A build writes a new version of each
+and then points the table to it, so a stopped build leaves the previous one; staging views are stored SQL over the raw tables and hold no rows.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from merchlake.operators.merge import write_version
+
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     """Create ``database`` at ``location`` unless it exists."""
@@ -21,14 +23,17 @@ def table_location(location: str, name: str) -> str:
     return os.path.join(location, name)
 
 
-def publish_table(df: DataFrame, name: str, database: str, location: str,
-                  partition_by: list[str] | None = None) -> None:
+def publish_table(df: DataFrame, name: str, database: str, location: str) -> None:
     """Store ``df`` as ``database.name``, replacing the previous build of that table."""
-    writer = df.write.mode("overwrite").format("parquet").option(
-        "path", table_location(location, name))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"{database}.{name}")
+    spark, table = df.sparkSession, f"{database}.{name}"
+    version = write_version(df, table_location(location, name))
+    columns = df.schema.simpleString()
+    if spark.catalog.tableExists(table) and spark.table(table).schema.simpleString() == columns:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=version, source="parquet", schema=df.schema)
 
 
 def publish_view(spark: SparkSession, name: str, select_sql: str, database: str) -> None:

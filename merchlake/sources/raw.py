@@ -24,8 +24,6 @@ class InputValidationError(ValueError):
 def _compatible(actual: T.DataType, declared: T.DataType) -> bool:
     if isinstance(declared, T.TimestampType):
         return isinstance(actual, (T.TimestampType, T.TimestampNTZType))
-    if isinstance(declared, T.LongType):
-        return isinstance(actual, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
     return actual == declared
 
 

@@ -123,3 +123,7 @@ TYPED_TEXT_COLUMNS: tuple[tuple[str, str, str], ...] = (
     ("order_returns", "return_amount", MONEY_TYPE),
     ("inventory", "snapshot_date", DATE_TYPE),
 )
+
+#: Tables whose keys may be broadcast once their number of rows has been counted. The others
+#: grow with the business, so they are never counted for it.
+DIMENSIONS = ("brands", "stores", "products")

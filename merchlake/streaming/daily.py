@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.operators.joins import broadcast_if_small
-from merchlake.operators.merge import read_current, upsert_latest
+from merchlake.operators.merge import path_exists, read_current, upsert_latest
 from merchlake.operators.versions import latest_by
 from merchlake.plans.marts import kept_status, store_brands
 from merchlake.plans.staging import stage
@@ -76,12 +76,12 @@ def run_stream_daily_sales(spark: SparkSession, stream: DataFrame, cur_orders: D
 
 def stream_daily_table(spark: SparkSession, state: str) -> DataFrame:
     """Daily orders, units and net sales per order date, store brand and channel."""
-    counted = read_current(spark, os.path.join(state, "counted"))
-    if counted is None:
+    counted_path = os.path.join(state, "counted")
+    if not path_exists(spark, counted_path):
         return spark.createDataFrame([], "order_date date, brand_id bigint, channel string, "
                                          "order_count bigint, unit_count bigint, "
                                          "net_sales decimal(28,2)")
-    return counted.groupBy("order_date", "brand_id", "channel").agg(
+    return spark.read.parquet(counted_path).groupBy("order_date", "brand_id", "channel").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").cast("bigint").alias("unit_count"),
         F.sum("net_amount").cast("decimal(28,2)").alias("net_sales"))
@@ -89,4 +89,5 @@ def stream_daily_table(spark: SparkSession, state: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, state: str) -> DataFrame | None:
     """Lines that arrived after their day closed."""
-    return read_current(spark, os.path.join(state, "late"))
+    late_path = os.path.join(state, "late")
+    return spark.read.parquet(late_path) if path_exists(spark, late_path) else None

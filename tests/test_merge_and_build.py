@@ -143,3 +143,65 @@ def test_tier_history_with_late_deliveries_equals_full_rebuild(spark, scratch):
     assert sorted((r for r in got if r[0] == 1), key=lambda r: r[2]) == [
         (1, "gold", T, T + day, False), (1, "silver", T + day, T + 2 * day, False),
         (1, "gold", T + 2 * day, T + 3 * day, False), (1, "silver", T + 3 * day, None, True)]
+
+
+@pytest.mark.parametrize("stop_at", (2, 5, 6, 7))
+def test_incremental_sales_survive_a_stop_at_any_write(spark, scratch, monkeypatch, stop_at):
+    """Made-up orders; the first moves to another day in the second batch."""
+    day = dt.timedelta(days=1)
+    orders = spark.createDataFrame(
+        [(1, 10, 1, "store", T.date(), "completed", T), (2, 10, 1, "store", T.date(), "completed", T),
+         (1, 10, 1, "store", (T + day).date(), "completed", T + 5 * day)],
+        "order_id long, customer_id long, store_id long, channel string, order_date date, order_status string, "
+        "loaded_at timestamp")
+    items = spark.createDataFrame(
+        [(i * 100, i, 7, 2, 5.0, 0.0, 10.0, 10.0, T) for i in (1, 2)],
+        "order_item_id long, order_id long, product_id long, quantity long, unit_price double, discount_amount double, "
+        "gross_amount double, net_amount double, loaded_at timestamp")
+    for name in ("unit_price", "discount_amount", "gross_amount", "net_amount"):
+        items = items.withColumn(name, F.col(name).cast("decimal(12,2)"))
+    stores = spark.createDataFrame([(1, "s", 3, "physical")], "store_id long, store_name string, brand_id long, store_type string")
+    brands = spark.createDataFrame([(3, "ABC", "b")], "brand_id long, brand_code string, brand_name string")
+    ends = [T + day, T + 6 * day]
+    from merchlake.operators import merge
+    real, calls = merge.write_version, []
+
+    def stops(*arguments):
+        calls.append(arguments)
+        if len(calls) == stop_at:
+            raise RuntimeError("stopped for the test")
+        return real(*arguments)
+
+    state = os.path.join(scratch, "state")
+    for module in (merge, build):
+        monkeypatch.setattr(module, "write_version", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        build.incremental_daily_sales(spark, orders, items, stores, brands, state, ends)
+    out = build.incremental_daily_sales(spark, orders, items, stores, brands, state, ends)
+    assert {(row["order_date"], row["order_count"]) for row in out.collect()} == {
+        (T.date(), 1), ((T + day).date(), 1)}
+
+
+def test_an_incomplete_version_is_never_read(spark, scratch):
+    from merchlake.operators.merge import complete_versions, read_version, write_version
+    path = os.path.join(scratch, "table")
+    write_version(spark.range(3), path)
+    broken = write_version(spark.range(9), path)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert read_version(spark, path).count() == 3
+    write_version(spark.range(5), path)
+    assert read_version(spark, path).count() == 5 and len(complete_versions(spark, path)) == 2
+
+
+@pytest.mark.parametrize("job", [jobs.current_customers, jobs.customer_tier_history, jobs.incremental_daily_sales,
+                                 jobs.daily_sales, jobs.stream_daily_sales], ids=lambda job: job.__name__)
+def test_a_second_run_keeps_the_stored_state(spark, odd_folder, job):
+    first = Counter(map(tuple, job(spark, odd_folder).collect()))
+    assert first and Counter(map(tuple, job(spark, odd_folder).collect())) == first
+
+
+def test_columns_narrower_than_declared_are_rejected(spark, small_folder):
+    from merchlake.sources.raw import conform
+    brands = spark.read.parquet(os.path.join(small_folder, "brands.parquet"))
+    with pytest.raises(InputValidationError, match="brand_id has type int"):
+        conform(brands.withColumn("brand_id", F.col("brand_id").cast("int")), "brands")

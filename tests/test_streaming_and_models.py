@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from merchlake import jobs
 from merchlake.learning import models
+from merchlake.learning.features import kept
 from merchlake.plans import build, current
 from merchlake.streaming import ingest
 from merchlake.testing import compare
@@ -44,13 +45,29 @@ def test_stream_daily_sales_matches_rule(spark, odd_folder):
     assert compare(got, build.STREAM_DAILY_SALES_SQL, odd_folder) == []
 
 
+def test_streams_read_tables_of_several_files(spark, small_folder, scratch):
+    """Landed lines split over part files give the same results as one file."""
+    split = os.path.join(scratch, "landed")
+    os.makedirs(split)
+    for name in os.listdir(small_folder):
+        if name != "order_items.parquet":
+            os.symlink(os.path.join(small_folder, name), os.path.join(split, name))
+    (spark.read.parquet(os.path.join(small_folder, "order_items.parquet")).repartition(4)
+     .write.parquet(os.path.join(split, "order_items.parquet")))
+    for job in (jobs.stream_daily_sales, jobs.stream_order_items_ingest):
+        one, several = job(spark, small_folder), job(spark, split)
+        assert one.count() > 0
+        assert one.exceptAll(several).count() == several.exceptAll(one).count() == 0
+
+
 def test_return_risk_model_beats_chance_on_held_out_orders(spark, small_folder):
     _, predictions, auc = models.return_risk_model(
         jobs.kept_lines_of(spark, small_folder), jobs.current_orders_of(spark, small_folder),
         jobs.stage_returns(spark, small_folder), jobs.stage_products(spark, small_folder),
         jobs.stage_stores(spark, small_folder),
         current.customer_tier_history(jobs.stage_customers(spark, small_folder)))
-    assert predictions.count() > 0
+    assert predictions.count() == jobs.kept_lines_of(spark, small_folder).count()
+    assert 0 < predictions.filter("held_out").count() < predictions.count()
     assert 0.0 <= auc <= 1.0
     p = predictions.agg(F.min("return_probability"), F.max("return_probability")).first()
     assert 0.0 <= p[0] <= p[1] <= 1.0
@@ -60,7 +77,7 @@ def test_segments_cover_every_buying_customer_once(spark, small_folder):
     seg = jobs.customer_segments_clustering(spark, small_folder)
     n = seg.count()
     assert n == seg.select("customer_id").distinct().count()
-    buyers = jobs.current_orders_of(spark, small_folder).filter("customer_id IS NOT NULL") \
+    buyers = kept(jobs.current_orders_of(spark, small_folder)).filter("customer_id IS NOT NULL") \
         .join(jobs.current_items_of(spark, small_folder), "order_id", "left_semi") \
         .select("customer_id").distinct().count()
     assert n == buyers
@@ -69,6 +86,7 @@ def test_segments_cover_every_buying_customer_once(spark, small_folder):
 
 def test_recommendations_exclude_purchases(spark, small_folder):
     recs = jobs.product_recommendations(spark, small_folder)
+    assert recs.count() > 0
     bought = jobs.kept_lines_of(spark, small_folder).select("customer_id", "product_id")
     assert recs.join(bought, ["customer_id", "product_id"]).count() == 0
     per = recs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"),
