@@ -106,7 +106,8 @@ def score_against_target(docs: DataFrame, target_ids: DataFrame, id_column: str
                                          ["trigram", "background", "target"])
 
     targets = target_ids.select(F.col(id_column).alias("id")).filter("id IS NOT NULL").distinct()
-    marked = texts.join(targets.withColumn("marked", F.lit(True)), "id", "left").select(
+    # Planned alike at every size: a target set that outgrows a broadcast changes nothing.
+    marked = texts.join(targets.withColumn("marked", F.lit(True)).hint("merge"), "id", "left").select(
         "id", "text", F.coalesce("marked", F.lit(False)).alias("target"))
     table = steps.store("counts", marked.mapInArrow(count, "trigram long, background long, target long")
                         .groupBy("trigram").agg(F.sum("background").alias("background"), F.sum("target").alias("target")))
