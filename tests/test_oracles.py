@@ -11,7 +11,7 @@ import pytest
 from merchlake import jobs
 from merchlake.plans import (approx, audits, baskets, build, checks, current, customers,
                              inventory, marts, sales, staging, timeseries)
-from merchlake.testing import compare
+from duckdb_compare import compare
 
 CASES = [
     (jobs.stage_brands, staging.STAGE_BRANDS_SQL),

@@ -11,7 +11,7 @@ from merchlake.learning import models
 from merchlake.learning.features import kept
 from merchlake.plans import build, current
 from merchlake.streaming import ingest
-from merchlake.testing import compare
+from duckdb_compare import compare
 
 
 def test_line_ingest_restarts_without_loss_or_duplicates(spark, odd_folder, scratch):
