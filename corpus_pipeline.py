@@ -17,6 +17,16 @@ from merchlake.llm.tables import Steps, read_table
 from merchlake.llm.toxicity import toxicity, train_on_labels
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose id is not in ``ids``.
+
+    The ids are stored first: Spark then knows their size, and while they are few it sends
+    them to the texts instead of shuffling every text.
+    """
+    gone = Steps(docs.sparkSession, "removed").store("ids", ids.select("doc_id"))
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+
+
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic; the classifier learns from the landed labels."""
     model = train_on_labels(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
@@ -31,15 +41,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    linked = link_near_duplicates(docs)
-    copies = linked.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, link_near_duplicates(docs).filter("doc_id <> component_id"))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no window of words with the benchmark."""
     found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, found.filter("n_hit > 0"))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
