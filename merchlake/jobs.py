@@ -619,3 +619,67 @@ def inventory_weeks_of_cover(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import inventory
     forecast = models.weekly_demand_forecast(models.weekly_sales(kept_lines_of(spark, folder)))
     return inventory.inventory_weeks_of_cover(latest_inventory_position(spark, folder), forecast)
+
+
+# --- reports across builds, lines and people ---------------------------------------
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import customers
+    return customers.customer_lifetime_value(customer_order_summary(spark, folder))
+
+
+def return_fraud_signals(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import customers
+    return customers.return_fraud_signals(current_orders_of(spark, folder), staged(spark, folder, "order_returns"),
+                                          customer_order_summary(spark, folder))
+
+
+def sales_line_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored line-level fact table, built anew."""
+    from merchlake.plans import line_facts
+    facts = line_facts.sales_line_facts(
+        current_items_of(spark, folder), current_orders_of(spark, folder),
+        *(staged(spark, folder, name) for name in ("stores", "products", "customers", "order_returns")))
+    return _stored_fact(spark, folder, "fct_sales_lines", facts)
+
+
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import transfers
+    targets = transfers.stock_targets(current_items_of(spark, folder), current_orders_of(spark, folder))
+    return transfers.stock_transfer_plan(latest_inventory_position(spark, folder),
+                                         staged(spark, folder, "stores"), targets)
+
+
+def profile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from merchlake.plans import profiling
+    return profiling.profile_tables(raw_tables(spark, folder))
+
+
+def custom_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared retail checks, with the failing rows of each kept in a table."""
+    from merchlake.plans import custom_checks
+    from merchlake.plans.staging import STAGED_NAMES
+    from merchlake.session import kept_folder
+    tables = {view: staged(spark, folder, name) for name, view in STAGED_NAMES.items()}
+    tables |= {"current_orders": current_orders_of(spark, folder), "current_lines": current_items_of(spark, folder)}
+    return custom_checks.run_checks(spark, tables, kept_folder(spark, "custom_checks", folder))
+
+
+def compare_builds(spark: SparkSession, folder: str, baseline_before: str = "2024-12-01 00:00:00") -> DataFrame:
+    """The facts of all landed rows against those of rows loaded before ``baseline_before``."""
+    from pyspark.sql import functions as F
+    from merchlake.plans import build_comparison
+    from merchlake.sources.schemas import RAW_TABLES
+    now = {name: staged(spark, folder, name) for name in RAW_TABLES}
+    then = now | {name: now[name].filter(F.col("loaded_at") < F.lit(baseline_before).cast("timestamp"))
+                  for name in ("order_headers", "order_items", "order_returns")}
+    return build_comparison.compare_builds(
+        spark, fact_tables(then), fact_tables(now),
+        (_kept_database(spark, "baseline_build", folder), _kept_database(spark, "candidate_build", folder)))
+
+
+def masked_development_copy(spark: SparkSession, folder: str, secret: str) -> DataFrame:
+    """Customers of a stored copy of all raw tables in which ``secret`` replaced personal data."""
+    from merchlake.plans import masking
+    database, location = _kept_database(spark, "development_copy", folder)
+    return masking.masked_copy(spark, raw_tables(spark, folder), secret, database, location)
