@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import tiktoken
@@ -87,3 +88,33 @@ def test_language_model_prefers_texts_like_its_target(spark):
     assert score[900]["n_characters"] == 0 and score[901]["difference"] == 0
     uniform = language_model.score_against_target(docs, good.limit(0)).collect()
     assert len({round(row["target_loss"], 3) for row in uniform if row["n_characters"]}) == 1
+
+
+def test_language_models_equal_plain_counts_of_every_word(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PORTION", 2000)
+    rng = random.Random(6)
+    # Made-up texts over far more letters than a small table of frequent ones could hold.
+    letters = [chr(0x4E00 + i) for i in range(900)]
+    texts = {i: "".join(rng.choices(letters[:450] if i % 2 else letters[450:], k=60)) + " " + words(rng, 20)
+             for i in range(120)}
+    good = set(range(1, 60, 2))
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(3)
+    rows = language_model.score_against_target(docs, spark.createDataFrame([(i,) for i in good], "doc_id long")).collect()
+    split = {i: ["", *[*text[:60]], *text[60:].split(), ""] for i, text in texts.items()}
+    sides = [[i for i in texts if (i in good) == side] for side in (False, True)]
+    totals = [sum(len(split[i]) - 1 for i in side) for side in sides]
+    vocabulary = len({word for text in split.values() for word in text})
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = split[row["doc_id"]]
+        for side, total, name in zip(sides, totals, ("background_loss", "target_loss"), strict=True):
+            others, scale = [split[i] for i in side if i != row["doc_id"]], min(totals) / total
+            single = Counter(word for other in others for word in other[1:])
+            pair = Counter(both for other in others for both in zip(other, other[1:], strict=False))
+            loss = 0.0
+            for a, b in zip(text, text[1:], strict=False):
+                chance = (single[b] * scale + 1) / (sum(single.values()) * scale + vocabulary)
+                loss -= np.log((pair[a, b] * scale + 4 * chance) / (single[a] * scale + 4))
+            assert abs(row[name] - loss / (len(text) - 1)) < 1e-9
+    score = {row["doc_id"]: row["difference"] for row in rows}
+    assert max(score[i] for i in range(61, 120, 2)) < min(score[i] for i in range(60, 120, 2))
