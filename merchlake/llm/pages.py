@@ -6,6 +6,10 @@ menus and link lists have little. The ratios are smoothed with a Gaussian, and l
 a threshold of one page form the content clusters. Clusters alone would lose short lines of
 an article, such as headings, so they only decide which part of the page is the article:
 all lines of the part that holds the clusters are returned, whatever their length.
+
+Tags and names such as ``form`` or ``sidebar`` mark furniture, but also wrappers around a whole
+page. Marked lines are therefore kept with their mark until the page is read: a marked element
+that holds the article is opened, all others are dropped.
 """
 
 from __future__ import annotations
@@ -27,9 +31,10 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre search section summary table tbody "
     "td tfoot th thead tr ul".split())
 #: Elements whose content never belongs to an article.
-FURNITURE = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe map menu nav noscript object script search "
-    "select style svg template textarea title audio video".split())
+UNSEEN = frozenset("button canvas datalist head iframe map noscript object script select style svg template textarea "
+                   "title audio video".split())
+#: Elements that are furniture unless they hold the article.
+FURNITURE = frozenset("aside dialog footer form header menu nav search".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Parts of a page that can be its article.
 PARTS = frozenset("article main body div section td".split())
@@ -43,55 +48,68 @@ FURNITURE_NAME = re.compile(
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
                "th": {"td", "th", "tr"}, "option": {"option"}}
 WIDTH = 1.0
+#: A marked element without an article element is opened if the clusters found before have less than this share of its own.
+REST = 0.05
 
 
 class PageLines(HTMLParser):
-    """Cuts a page into lines; each knows its text, its tags and the part of the page it is in."""
+    """Cuts a page into lines; each knows its text, its tags, its part of the page and its mark."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Tag, part, mark and whether the content is unseen.
+        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
         self.parents = [-1]
         self.kinds = [""]
+        #: For each mark: the mark around it, whether it can wrap a page, whether an article element is inside.
+        self.marks: list[list] = [[-1, True, False]]
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.parts: list[int] = []
-        self.pending: list[str] = []
-        self.pending_tags = 0
+        self.marked: list[int] = []
+        self.pending: dict[int, list[str]] = {}
+        self.seen_tags = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.pending).split())
-        if text:
-            self.texts.append(text)
-            self.tags.append(self.pending_tags)
-            self.parts.append(self.open[-1][1])
-            self.pending_tags = 0
+        for mark, pieces in self.pending.items():
+            text = " ".join("".join(pieces).split())
+            if text:
+                self.texts.append(text)
+                self.tags.append(self.seen_tags)
+                self.parts.append(self.open[-1][1])
+                self.marked.append(mark)
         self.pending.clear()
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
-        self.pending_tags += 1
+        self.seen_tags += 1
         if tag in VOID:
             if tag == "br":
-                self.pending.append(" ")
+                self.handle_data(" ")
             return
-        if tag not in BLOCKS and tag not in FURNITURE and not attrs:
+        if tag not in BLOCKS and tag not in FURNITURE and tag not in UNSEEN and not attrs:
             return
         if self.open[-1][0] in IMPLIED_END and tag in IMPLIED_END[self.open[-1][0]]:
             self.open.pop()
-        _, part, hidden = self.open[-1]
+        _, part, mark, unseen = self.open[-1]
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        hidden = (hidden or tag in FURNITURE or any(name == "hidden" for name, _ in attrs)
-                  or tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAME.search(names)))
+        unseen = unseen or tag in UNSEEN or any(name == "hidden" for name, _ in attrs)
+        named = tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAME.search(names))
+        if tag in FURNITURE or named:
+            self.marks.append([mark, tag == "form" or tag not in FURNITURE, False])
+            mark = len(self.marks) - 1
         if tag in PARTS:
             self.parents.append(part)
             self.kinds.append("article" if "articleBody" in str(attrs) else "main" if "main" in names.split() else tag)
             part = len(self.parents) - 1
-        if tag != "p":
-            self.open.append((tag, part, hidden))
-        elif hidden != self.open[-1][2]:
-            self.open.append((tag, part, hidden))
+            if self.kinds[-1] in ("article", "main") and not unseen:
+                around = mark
+                while around > 0:
+                    self.marks[around][2] = True
+                    around = self.marks[around][0]
+        if tag != "p" or (mark, unseen) != self.open[-1][2:]:
+            self.open.append((tag, part, mark, unseen))
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID or tag in BLOCKS:
@@ -102,7 +120,7 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_line()
-        self.pending_tags += 1
+        self.seen_tags += 1
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
@@ -111,8 +129,28 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not self.open[-1][2]:
-            self.pending.append(data)
+        if not self.open[-1][3]:
+            self.pending.setdefault(self.open[-1][2], []).append(data)
+
+    def drop_furniture(self) -> None:
+        """Keep the lines outside marked elements and inside those that hold the article."""
+        if len(self.marks) > 1 and self.texts:
+            weights = np.array([len(text) for text in self.texts]) * content_lines(self.texts, np.diff(self.tags, prepend=0))
+            own = np.bincount(self.marked, weights, len(self.marks))
+            inside = own.copy()
+            for mark in range(len(inside) - 1, 0, -1):
+                inside[self.marks[mark][0]] += inside[mark]
+            opened, shown = {0}, own[0]
+            # The fullest first, so that a notice before the article's wrapper isn't taken for it.
+            for mark in (np.argsort(-inside[1:], kind="stable") + 1).tolist():
+                around, wraps, article = self.marks[mark]
+                if around in opened and inside[mark] and (
+                        article and inside[mark] * 2 >= inside[0] or wraps and shown < REST * inside[mark]):
+                    opened.add(mark)
+                    shown += own[mark]
+            kept = [i for i, mark in enumerate(self.marked) if mark in opened]
+            self.texts, self.tags, self.parts = ([values[i] for i in kept] for values in (self.texts, self.tags, self.parts))
+        self.tags = np.diff(self.tags, prepend=0).tolist()
 
 
 def content_lines(texts: list[str], tags: list[int]) -> np.ndarray:
@@ -131,6 +169,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
+    page.drop_furniture()
     if not page.texts:
         return ""
     weights = np.array([len(text) for text in page.texts]) * content_lines(page.texts, page.tags)
@@ -153,7 +192,7 @@ def extract_main_text(html: Column | str) -> Column:
     """Main text of a column of web pages.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments are left out. Character references are decoded, and white space inside a block
+    comments are left out, but not an article inside an element that is marked as one of them. Character references are decoded, and white space inside a block
     becomes one space. Null and empty pages, and pages without text, give an empty string.
     Broken markup is read as far as it goes; a text without any markup is returned whole.
     """
