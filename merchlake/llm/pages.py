@@ -47,6 +47,8 @@ FURNITURE_NAME = re.compile(
 #: An open element of the key ends where one of its values begins.
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
                "th": {"td", "th", "tr"}, "option": {"option"}}
+#: An open paragraph or head ends at the next block element, unless one of these stands between.
+BARRIERS = frozenset("button caption noscript object svg table td template th".split())
 WIDTH = 1.0
 #: A marked element without an article element is opened if the clusters found before have less than this share of its own.
 REST = 0.05
@@ -80,9 +82,18 @@ class PageLines(HTMLParser):
                 self.marked.append(mark)
         self.pending.clear()
 
+    def end_paragraph(self) -> None:
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i][0] in ("p", "head"):
+                del self.open[i:]
+                break
+            if self.open[i][0] in BARRIERS:
+                break
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
+            self.end_paragraph()
         self.seen_tags += 1
         if tag in VOID:
             if tag == "br":

@@ -23,3 +23,8 @@ def test_wrappers_with_furniture_names_keep_the_article(start, end, inner):
 
 def test_long_comments_stay_furniture():
     assert main_text(f"<body><div>{ARTICLE}</div><div id='comments'><p>{LONG * 6}</p></div></body>") == TEXT
+
+
+def test_a_marked_paragraph_ends_at_the_next_block():
+    assert main_text("<article><p class='ad'>Buy<p>First paragraph<p>Second</article>") == "First paragraph Second"
+    assert main_text("<head><title>No</title><body><p>Text</p>") == "Text"
