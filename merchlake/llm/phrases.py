@@ -31,7 +31,7 @@ from merchlake.operators.topk import top_k_per_group
 #: Size of the broadcast trie: 32 MB, whatever the corpus.
 TRIE_BITS = 1 << 28
 #: Characters of text that a task holds as arrays at once.
-CHUNK = 8_000_000
+CHUNK = 3_000_000
 BLANKS = byte_table(" \t")
 BREAKS = byte_table(".,;:!?\n\x0b\x0c\r")
 #: Each byte with A-Z in lower case.
