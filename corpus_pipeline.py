@@ -17,14 +17,23 @@ from merchlake.llm.tables import Steps, read_table
 from merchlake.llm.toxicity import toxicity, train_on_labels
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``ids``.
+#: Number of a row within a stage; ids can repeat or be missing.
+ROW = "_stage_row"
 
-    The ids are stored first: Spark then knows their size, and while they are few it sends
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row, stored so that a repeated task numbers them alike."""
+    return Steps(docs.sparkSession, "rows").store("rows", docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Numbered documents but for the rows in ``gone``, without their numbers.
+
+    The numbers are stored first: Spark then knows their size, and while they are few it sends
     them to the texts instead of shuffling every text.
     """
-    gone = Steps(docs.sparkSession, "removed").store("ids", ids.select("doc_id"))
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = Steps(docs.sparkSession, "removed").store("rows", gone.select(ROW))
+    return docs.join(gone, ROW, "left_anti").drop(ROW)
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,14 +49,22 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    return _without(docs, link_near_duplicates(docs).filter("doc_id <> component_id"))
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id come last, and of rows with equal ids one stays.
+    """
+    rows = _numbered(docs)
+    groups = Steps(spark, "groups").store("groups", link_near_duplicates(rows, id_column=ROW).join(
+        rows.select(ROW, F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW).alias("order")), ROW))
+    kept = groups.groupBy("component_id").agg(F.min("order").alias("first"))
+    return _without(rows, groups.join(kept, "component_id").filter(F.col(f"first.{ROW}") != F.col(ROW)))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no window of words with the benchmark."""
-    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.filter("n_hit > 0"))
+    rows = _numbered(docs)
+    found = find_benchmark_passages(rows, read_table(spark, sf_dir, "benchmark"), id_column=ROW)
+    return _without(rows, found.filter("n_hit > 0"))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
