@@ -67,21 +67,24 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     Returns one row per input row: ``id_column``, ``n_words``, ``n_hit`` (words inside any
     occurrence of a window) and ``items`` (ids of the items found, sorted as strings).
 
-    Null and empty texts have no words and hit nothing. Rows without an id are returned
-    without hits. Rows that share an id are searched as one document. An item without an
-    id marks words but isn't listed; repeated items count once. An empty benchmark leaves
+    Null and empty texts have no words and hit nothing. Each row is searched by itself, also
+    where rows share an id or have none. An item without an id marks words but isn't listed; repeated items count once. An empty benchmark leaves
     every document clean. Other columns are ignored.
     """
     steps = Steps(docs.sparkSession, "contamination")
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # Rows are told apart by id and text: rows equal in both have the same hits.
+    text = F.coalesce(text_column, F.lit(""))
+    texts = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("a"),
+                                 F.xxhash64(F.lit(1), text).alias("b")).alias("id"), text.alias("text"))
     asked = benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text"))
 
     def exact(table: DataFrame) -> DataFrame:
         return table.select("id", _words(F.translate("text", UPPER, LOWER)).alias("words"))
 
     def loose(table: DataFrame) -> DataFrame:
-        # lower() is fast and joins no fewer texts than lower-casing A-Z does.
-        return table.select("id", _words(F.lower("text")).alias("words"))
+        # lower() is fast and joins no fewer texts than lower-casing A-Z does, once the only
+        # letter is gone whose small form depends on what follows it.
+        return table.select("id", _words(F.lower(F.replace("text", F.lit("\u03a3"), F.lit("\u03c3")))).alias("words"))
 
     items = steps.store("items", exact(asked).filter("size(words) > 0"))
     short = sorted(row[0] for row in items.filter(F.size("words") < span).select(F.size("words")).distinct().collect())
@@ -96,7 +99,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
         marks = marks.union(_fingerprints(loose(asked).filter(F.size("words") == n), span, gram, [n]))
     marks = steps.store("fingerprints", marks.select("fingerprint").distinct())
 
-    seen = steps.store("seen", _fingerprints(loose(texts.filter("id IS NOT NULL")), span, gram, short)
+    seen = steps.store("seen", _fingerprints(loose(texts), span, gram, short)
                        .join(marks, "fingerprint", "left_semi").select("id").distinct())
     places = steps.store("places", _windows(exact(texts.join(seen, "id", "left_semi")), [span, *short])
                          .join(windows, ["a", "b", "length"]).select("id", "start", "length", "items"))
@@ -109,7 +112,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
                      F.expr("array_sort(transform(array_distinct(flatten(items)), x -> string(x)))").alias("items")))
     return (texts.select("id", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
             .join(found, "id", "left")
-            .select(F.col("id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            .select(F.col("id.id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 

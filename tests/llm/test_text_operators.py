@@ -106,6 +106,17 @@ def test_benchmark_windows_equal_a_plain_search(spark, documents):
     assert clean.filter("n_hit > 0").count() == 0
 
 
+def test_contamination_of_greek_capitals_and_of_rows_with_one_id(spark):
+    greek = "\u039f\u0394\u039f\u03a3{}\u0391\u0392 \u0393\u0394 \u0395\u0396"
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, greek.format(".")), (2, "one"), (2, passage), (2, passage), (None, passage), (None, None)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([("g", greek.format(" ")), ("p", passage)], "item_id string, text string")
+    found = contamination.find_benchmark_passages(docs, benchmark).collect()
+    assert Counter((row["doc_id"], row["n_words"], row["n_hit"], *row["items"]) for row in found) == Counter(
+        [(1, 4, 4, "g"), (2, 1, 0), (2, 12, 12, "p"), (2, 12, 12, "p"), (None, 12, 12, "p"), (None, 0, 0)])
+
+
 def plain_fingerprint(text: str) -> int:
     words = text.encode().translate(simhash.LOWER).split()
     shingles = [b" ".join(words[j:j + 4]) for j in range(max(1, len(words) - 3))] if words else []
