@@ -54,7 +54,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     gone = repeats.select(F.col("id").alias("_repeats_id"), F.expr(
         "array_distinct(flatten(transform(starts, i -> array(i, i + 1, i + 2))))").alias("_repeats_gone"))
-    joined = docs.join(gone, docs[id_column] == gone["_repeats_id"], "left")
+    # A merge join at every size: how many documents repeat lines is known only by reading them.
+    joined = docs.join(gone.hint("merge"), docs[id_column] == gone["_repeats_id"], "left")
     split = F.split(docs[text_column], LINE_BREAK)
     places = F.sequence(F.lit(0), F.size(split) - 1)
     kept = F.array_join(F.transform(F.array_except(places, gone["_repeats_gone"]), lambda i: F.get(split, i)), "\n")
