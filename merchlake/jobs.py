@@ -321,6 +321,12 @@ def duplicate_customer_emails(spark: SparkSession, folder: str) -> DataFrame:
     return customers.duplicate_customer_emails(current_customers_of(spark, folder))
 
 
+def customer_identity_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of customer ids that probably belong to one person."""
+    from merchlake.plans import identity
+    return identity.customer_identity_links(current_customers_of(spark, folder))
+
+
 def return_rate_by_loyalty_tier(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import customers
     return customers.return_rate_by_loyalty_tier(
@@ -580,6 +586,24 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return daily.stream_daily_table(spark, state)
 
 
+def order_line_stream_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines joined to their headers while both arrive as streams."""
+    from merchlake.session import kept_folder
+    from merchlake.streaming import ingest, order_feeds
+    return order_feeds.matched_lines(order_feeds.join_order_lines(
+        ingest.line_stream(spark, folder, "order_headers"), ingest.line_stream(spark, folder),
+        kept_folder(spark, "order_line_stream_join", folder, "order_items")))
+
+
+def orders_without_lines_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that still had no lines two days after their header arrived."""
+    from merchlake.session import kept_folder
+    from merchlake.streaming import ingest, order_feeds
+    return order_feeds.orders_without_lines(
+        ingest.line_stream(spark, folder, "order_headers"), ingest.line_stream(spark, folder),
+        kept_folder(spark, "orders_without_lines_alert", folder, "order_items"))
+
+
 # --- models ----------------------------------------------------------------------
 
 def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
