@@ -586,6 +586,32 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return daily.stream_daily_table(spark, state)
 
 
+def return_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sold lines not yet returned, by category and days since the order."""
+    from merchlake.plans import movements
+    return movements.return_survival_curves(current_items_of(spark, folder), current_orders_of(spark, folder),
+                                            staged(spark, folder, "order_returns"), staged(spark, folder, "products"))
+
+
+def sales_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks from which a store's share of all sales stayed on another level."""
+    from merchlake.plans import movements
+    return movements.sales_level_shifts(current_items_of(spark, folder), current_orders_of(spark, folder))
+
+
+def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """Response of units sold to price in each product category."""
+    from merchlake.plans import movements
+    return movements.price_elasticity(current_items_of(spark, folder), current_orders_of(spark, folder),
+                                      staged(spark, folder, "products"))
+
+
+def delivery_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts in which each store's order feed delivered its rows."""
+    from merchlake.plans import movements
+    return movements.delivery_sessions(read_raw(spark, folder, "order_headers"))
+
+
 def order_line_stream_join(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines joined to their headers while both arrive as streams."""
     from merchlake.session import kept_folder

@@ -10,7 +10,8 @@ import pytest
 
 from merchlake import jobs
 from merchlake.plans import (approx, audits, baskets, build, checks, current, customers,
-                             inventory, marts, sales, staging, timeseries)
+                             inventory, marts, movements, sales, staging, timeseries)
+from merchlake.streaming import order_feeds
 from duckdb_compare import compare
 
 CASES = [
@@ -77,6 +78,10 @@ CASES = [
     (jobs.incremental_daily_sales, build.INCREMENTAL_DAILY_SALES_SQL),
     (jobs.stream_order_items_ingest, build.STREAM_ORDER_ITEMS_INGEST_SQL),
     (jobs.stream_daily_sales, build.STREAM_DAILY_SALES_SQL),
+    (jobs.order_line_stream_join, order_feeds.ORDER_LINE_STREAM_JOIN_SQL),
+    (jobs.orders_without_lines_alert, order_feeds.ORDERS_WITHOUT_LINES_ALERT_SQL),
+    (jobs.return_survival_curves, movements.RETURN_SURVIVAL_CURVES_SQL),
+    (jobs.delivery_sessions, movements.DELIVERY_SESSIONS_SQL),
 ]
 
 AUDITS = [
