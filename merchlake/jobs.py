@@ -198,6 +198,13 @@ def model_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return models
 
 
+def stored_facts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four fact tables, built and stored once, so that checks only read them."""
+    return {"fct_daily_sales": daily_sales(spark, folder), "fct_store_performance": store_performance(spark, folder),
+            "fct_inventory_availability": inventory_availability(spark, folder),
+            "fct_return_rates": product_return_rates(spark, folder)}
+
+
 def fact_tables(st: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four facts from staged tables keyed by landed name."""
     return {
@@ -236,12 +243,12 @@ def accepted_values_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def negative_measure_report(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import checks
-    return checks.negative_measure_report(model_tables(spark, folder))
+    return checks.negative_measure_report(model_tables(spark, folder) | stored_facts(spark, folder))
 
 
 def check_report(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import checks
-    return checks.check_report(model_tables(spark, folder))
+    return checks.check_report(model_tables(spark, folder) | stored_facts(spark, folder))
 
 
 def audit_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -586,6 +593,21 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return daily.stream_daily_table(spark, state)
 
 
+def distinct_buyers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers per brand in every month, quarter and year, from stored daily summaries."""
+    from merchlake.plans import buyers
+    from merchlake.session import kept_folder
+    path = kept_folder(spark, "daily_buyers", folder)
+    buyers.store_daily_buyers(current_orders_of(spark, folder), staged(spark, folder, "stores"), path)
+    return buyers.distinct_buyers(buyers.daily_buyers(spark, path), *map(buyers.calendar_period, ("month", "quarter", "year")))
+
+
+def catalogue_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names that are the same or nearly so."""
+    from merchlake.plans import catalogue
+    return catalogue.catalogue_near_duplicates(staged(spark, folder, "products"))
+
+
 def return_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Share of sold lines not yet returned, by category and days since the order."""
     from merchlake.plans import movements
