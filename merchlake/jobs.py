@@ -8,8 +8,11 @@ tables write below the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from merchlake.operators.merge import write_version
 from merchlake.plans import current as cur
 from merchlake.plans import marts
 from merchlake.plans.staging import stage
@@ -562,6 +565,33 @@ def publish_daily_sales_partitions(spark: SparkSession, folder: str) -> DataFram
                                                 kept_folder(spark, "daily_sales_by_month", folder, "order_headers"))
 
 
+def clean_up_stored_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the stored tables batch by batch, then remove all data that later batches replaced."""
+    from merchlake.operators.merge import read_current, read_version
+    from merchlake.plans import build
+    from merchlake.session import fresh_folder
+    root = fresh_folder(spark, "clean-up")
+    tables = {}
+    for table, key in (("order_headers", "order_id"), ("order_items", "order_item_id"), ("customers", "customer_id")):
+        rows, path = staged(spark, folder, table), f"{root}/{table}"
+        build.maintain_current(spark, rows, key, path, build.load_time_batches(rows))
+        tables[f"current_{table}"] = partial(read_current, spark, path), [path, f"{path}/progress"]
+    customers, path = staged(spark, folder, "customers"), f"{root}/tiers"
+    build.maintain_tier_history(spark, customers, path, build.load_time_batches(customers))
+    tables["customer_tier_history"] = partial(read_current, spark, f"{path}/history"), [
+        f"{path}/{part}" for part in ("history", "deliveries")]
+    items, orders, stores, brands = _sales_inputs(spark, folder)
+    path = f"{root}/incremental"
+    build.incremental_daily_sales(spark, orders, items, stores, brands, path, build.monthly_batch_ends(orders, items, months=12))
+    tables["incremental_daily_sales"] = partial(read_version, spark, f"{path}/daily_sales"), [
+        f"{path}/{part}" for part in ("daily_sales", "current_orders", "current_items", "progress")]
+    path = f"{root}/daily_sales"
+    for _ in range(2):
+        write_version(daily_sales_of(spark, folder), path)
+    tables["daily_sales"] = partial(read_version, spark, path), [path]
+    return build.clean_up_tables(spark, tables)
+
+
 def incremental_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     from merchlake.plans import build
     from merchlake.session import kept_folder

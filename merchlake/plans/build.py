@@ -9,14 +9,15 @@ write only below it.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from merchlake.operators.merge import (BUCKET_COL, read_current, read_version, replace_buckets,
-                                       upsert_latest, with_bucket, write_version)
+                                       remove_superseded, upsert_latest, with_bucket,
+                                       write_version)
 from merchlake.plans import checks, marts
 from merchlake.plans.staging import STAGED_NAMES, staging_select_sql
 from merchlake.plans.staging import with_staged as _with_staged
@@ -203,6 +204,20 @@ def _progress(spark: SparkSession, state: str):
     return df.agg(F.max("batch_end")).first()[0]
 
 
+def _record_progress(spark: SparkSession, state: str, end) -> None:
+    """Note that all rows loaded up to ``end`` are merged."""
+    write_version(spark.createDataFrame([(end,)], "batch_end timestamp"), os.path.join(state, "progress"))
+
+
+def _batches(batch_ends: Sequence, lower=None) -> Iterator[tuple]:
+    """End and condition of each batch of ``loaded_at`` after ``lower``."""
+    for end in sorted(batch_ends):
+        if lower is None or end > lower:
+            new = F.col("loaded_at") <= F.lit(end)
+            yield end, new if lower is None else new & (F.col("loaded_at") > F.lit(lower))
+            lower = end
+
+
 def _date_eq(left: DataFrame, right: DataFrame, col: str, how: str) -> DataFrame:
     return left.join(right, left[col].eqNullSafe(right["_d"]), how)
 
@@ -274,7 +289,7 @@ def incremental_daily_sales(spark: SparkSession, order_headers: DataFrame,
             return df.filter(cond)
         apply_sales_batch(spark, state, window(order_headers), window(order_items),
                           stores, brands, end.strftime("%Y%m%dT%H%M%S%f"))
-        write_version(spark.createDataFrame([(end,)], "batch_end timestamp"), os.path.join(state, "progress"))
+        _record_progress(spark, state, end)
         lower = end
     stored = read_version(spark, os.path.join(state, "daily_sales"))
     if stored is None:
@@ -368,16 +383,12 @@ def maintain_current(spark: SparkSession, staged: DataFrame, key: str, path: str
     Batches are the rows with ``loaded_at`` up to each of ``batch_ends`` (after
     the previous end). Each merge is idempotent, so a batch that is rerun or
     restarted leaves the same table; the result is the latest row per ``key``
-    whatever the batch boundaries.
+    whatever the batch boundaries. A later run continues after the last batch.
     """
     shared_dir(spark)
-    lower = None
-    for end in sorted(batch_ends):
-        cond = F.col("loaded_at") <= F.lit(end)
-        if lower is not None:
-            cond = cond & (F.col("loaded_at") > F.lit(lower))
-        upsert_latest(spark, staged.filter(cond), path, key, buckets=buckets)
-        lower = end
+    for end, new in _batches(batch_ends, _progress(spark, path)):
+        upsert_latest(spark, staged.filter(new), path, key, buckets=buckets)
+        _record_progress(spark, path, end)
     stored = read_current(spark, path)
     if stored is None:
         return staged.limit(0)
@@ -411,13 +422,8 @@ def maintain_tier_history(spark: SparkSession, customers: DataFrame, path: str,
     deliveries_path = os.path.join(path, "deliveries")
     history_path = os.path.join(path, "history")
     shared_dir(spark)
-    lower = None
-    for end in sorted(batch_ends):
-        cond = F.col("loaded_at") <= F.lit(end)
-        if lower is not None:
-            cond = cond & (F.col("loaded_at") > F.lit(lower))
-        lower = end
-        batch = customers.filter(cond).select("customer_id", "loyalty_tier", "loaded_at").distinct()
+    for end, new in _batches(batch_ends):
+        batch = customers.filter(new).select("customer_id", "loyalty_tier", "loaded_at").distinct()
         merged = replace_buckets(batch, deliveries_path, "customer_id", buckets, DataFrame.distinct)
         if merged is not None:
             # Whole buckets of deliveries, so their histories replace what is stored.
@@ -429,6 +435,19 @@ def maintain_tier_history(spark: SparkSession, customers: DataFrame, path: str,
     return stored.select("customer_id", "loyalty_tier", "valid_from", "valid_to", "is_current")
 
 
+def clean_up_tables(spark: SparkSession, tables: dict[str, tuple[Callable[[], DataFrame], Sequence[str]]]) -> DataFrame:
+    """Remove superseded data of stored tables; one row per table with its rows before and after.
+
+    ``tables`` gives for each name how to read the table and the folders that it is stored in.
+    """
+    rows = []
+    for name, (read, folders) in tables.items():
+        before = read().count()
+        removed = sum(remove_superseded(spark, folder) for folder in folders)
+        rows.append((name, before, read().count(), removed))
+    return spark.createDataFrame(rows, "table_name string, row_count_before long, row_count_after long, files_removed long")
+
+
 def _checked_build_sql() -> str:
     """The steps of a build that stops at the first failing layer, for DuckDB."""
     from merchlake.plans.checks import DECLARED_CHECKS, duck_check_failures, duck_fact_ctes

@@ -8,14 +8,21 @@ and then points the table to it, so a stopped build leaves the previous one; sta
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from merchlake.operators.merge import write_version
 
 
+#: Databases created by this process: the only ones it may drop.
+_created: set[str] = set()
+
+
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     """Create ``database`` at ``location`` unless it exists."""
+    if not spark.catalog.databaseExists(database):
+        _created.add(database.strip().lower())
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
 
@@ -44,3 +51,21 @@ def publish_view(spark: SparkSession, name: str, select_sql: str, database: str)
 def read_model(spark: SparkSession, name: str, database: str) -> DataFrame:
     """A stored raw table, staging view or fact table of ``database``."""
     return spark.table(f"{database}.{name}")
+
+
+def drop_disposable_database(spark: SparkSession, database: str, prefix: str, protected: Collection[str]) -> None:
+    """Drop a database made for a disposable build, with all its tables.
+
+    Its name must start with ``prefix``, whatever the case, and not be one of ``protected``: the
+    raw, development and production databases. This process must have created it. Anything
+    else is an error and drops nothing.
+    """
+    name = database.strip().lower()
+    if not prefix.strip() or not name.startswith(prefix.strip().lower()):
+        raise ValueError(f"{database} is not a disposable database: its name doesn't start with {prefix!r}")
+    if name in {kept.strip().lower() for kept in protected}:
+        raise ValueError(f"{database} is protected")
+    if name not in _created:
+        raise ValueError(f"{database} was not created by this run")
+    spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+    _created.remove(name)
