@@ -29,8 +29,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The published split pattern of the vocabulary; no token crosses its matches.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces and pairs of tokens that a worker remembers.
-KEPT_PIECES = 200_000
-KEPT_PAIRS = 300_000
+KEPT_PIECES = 100_000
+KEPT_PAIRS = 100_000
 
 
 class PieceCache(dict):

@@ -22,7 +22,7 @@ LINE_BREAK = r"\n(?=[^\S\n]*\S)"
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          counts: bool = False) -> DataFrame:
+                          counts: bool = False, shuffled: bool = False) -> DataFrame:
     """Remove every line that lies in a window of three lines which occurred before.
 
     Occurrences are ordered by document id, then by place in the text. Lines are compared
@@ -32,6 +32,10 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     ``counts``, the columns ``n_lines`` and ``n_removed`` follow; they replace columns of
     these names.
 
+    Spark sends the removed lines to the texts while they are few, and shuffles the texts
+    otherwise. With ``shuffled`` it always does the latter, so that cost follows the corpus
+    and doesn't jump as it grows.
+
     Null texts stay null, and texts of one or two lines never change. A text may become
     empty; its row stays. Rows without an id are returned as they are. Rows that share an
     id and text are the same occurrence, so none removes another.
@@ -54,8 +58,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     gone = repeats.select(F.col("id").alias("_repeats_id"), F.expr(
         "array_distinct(flatten(transform(starts, i -> array(i, i + 1, i + 2))))").alias("_repeats_gone"))
-    # A merge join at every size: how many documents repeat lines is known only by reading them.
-    joined = docs.join(gone.hint("merge"), docs[id_column] == gone["_repeats_id"], "left")
+    joined = docs.join(gone.hint("merge") if shuffled else gone, docs[id_column] == gone["_repeats_id"], "left")
     split = F.split(docs[text_column], LINE_BREAK)
     places = F.sequence(F.lit(0), F.size(split) - 1)
     kept = F.array_join(F.transform(F.array_except(places, gone["_repeats_gone"]), lambda i: F.get(split, i)), "\n")
@@ -71,4 +74,4 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 def repeated_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without their repeated lines, with the number of lines before and removed."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeated_lines(docs, counts=True)
+    return remove_repeated_lines(docs, counts=True, shuffled=True)

@@ -28,10 +28,10 @@ from merchlake.llm.tables import Steps, read_table, text_chunks
 from merchlake.llm.words import before, byte_table, text_bytes, word_array
 from merchlake.operators.topk import top_k_per_group
 
-#: Size of the broadcast trie: 32 MB, whatever the corpus.
-TRIE_BITS = 1 << 28
+#: Size of the broadcast trie: 16 MB, whatever the corpus.
+TRIE_BITS = 1 << 27
 #: Characters of text that a task holds as arrays at once.
-CHUNK = 3_000_000
+CHUNK = 2_000_000
 BLANKS = byte_table(" \t")
 BREAKS = byte_table(".,;:!?\n\x0b\x0c\r")
 #: Each byte with A-Z in lower case.
