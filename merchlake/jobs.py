@@ -658,6 +658,47 @@ def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
                                       staged(spark, folder, "products"))
 
 
+def product_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of products that customers buy together."""
+    from merchlake.plans import communities
+    return communities.product_communities(product_pair_affinity(spark, folder))
+
+
+def comparable_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales growth per brand, for stores open in both years."""
+    from merchlake.plans import trading
+    return trading.comparable_store_sales(current_items_of(spark, folder), current_orders_of(spark, folder),
+                                          staged(spark, folder, "stores"))
+
+
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock count against what the last count, sales and returns lead one to expect."""
+    from merchlake.plans import trading
+    return trading.stock_reconciliation(staged(spark, folder, "inventory"), current_items_of(spark, folder),
+                                        current_orders_of(spark, folder), staged(spark, folder, "order_returns"))
+
+
+def margin_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quarter's change in gross margin by price, unit cost and volume.
+
+    Sales lines without a known cost are stored apart, below ``spark.checkpoint.dir``.
+    """
+    from merchlake.plans import trading
+    from merchlake.session import kept_folder
+    lines = trading.margin_lines(current_items_of(spark, folder), current_orders_of(spark, folder),
+                                 staged(spark, folder, "products"))
+    costs = trading.valid_costs(spark.read.parquet(f"{folder}/product_costs.parquet"))
+    write_version(trading.lines_without_cost(lines, costs), kept_folder(spark, "lines_without_cost", folder))
+    return trading.margin_change_drivers(lines, costs)
+
+
+def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Extra units sold under each promotion."""
+    from merchlake.plans import trading
+    return trading.promotion_uplift(spark.read.parquet(f"{folder}/promotions.parquet"), current_items_of(spark, folder),
+                                    current_orders_of(spark, folder), staged(spark, folder, "products"))
+
+
 def delivery_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts in which each store's order feed delivered its rows."""
     from merchlake.plans import movements

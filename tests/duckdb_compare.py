@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from merchlake.sources.schemas import RAW_TABLES
 
 
-def duckdb_rows(sql: str, folder: str, tables=RAW_TABLES) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, folder: str, tables=(*RAW_TABLES, "promotions", "product_costs")) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` in DuckDB with each landed table of ``folder`` as a view."""
     import duckdb
 
