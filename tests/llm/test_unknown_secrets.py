@@ -1,0 +1,44 @@
+"""The network reports kinds of secrets that it was never told of. All keys are made up for the test."""
+
+from __future__ import annotations
+
+import random
+import string
+
+import pytest
+
+from merchlake.llm.secrets import find_candidates, find_patterns, train_network
+
+WORDS = "the store order of shirts was sent on by mail and arrived late with blue boxes near town".split()
+
+
+def made_up_text(rng: random.Random, kind: int | None) -> str:
+    def some(letters: str, count: int) -> str:
+        return "".join(rng.choice(letters) for _ in range(count))
+    plain = [lambda: f"2024-0{rng.randrange(1, 10)}-{rng.randrange(10, 29)}T10", lambda: f"order-number-{rng.randrange(10 ** 6)}",
+             lambda: f"/shop/{rng.choice(WORDS)}/{rng.choice(WORDS)}-{rng.randrange(999)}", lambda: some(string.digits, 14),
+             lambda: f"size: {rng.choice(WORDS)}", lambda: f"{rng.choice(WORDS)}_{rng.choice(WORDS)}_v{rng.randrange(99)}"]
+    secret = [lambda: f"{rng.choice(['api_key', 'secret', 'token'])} = {some(string.ascii_letters + string.digits, 24)}",
+              lambda: "AKIA" + some(string.ascii_uppercase + string.digits, 16), lambda: some("0123456789abcdef", 32)]
+    inserted = secret[kind]() if kind is not None else rng.choice(plain)()
+    return " ".join([*rng.choices(WORDS, k=8), inserted, *rng.choices(WORDS, k=8)])
+
+
+@pytest.mark.parametrize("hidden", [0, 1, 2])
+def test_a_kind_left_out_of_training_is_found(hidden):
+    rng = random.Random(7)
+    shown, secret = [], []
+    for i in range(1600):
+        text = made_up_text(rng, (None, None, 0, 1, 2)[i % 5])
+        for one in find_candidates(text, [span for span in find_patterns(text) if span[0] != hidden]):
+            if one["secret"] is not None:
+                shown.append(one["shown"])
+                secret.append(one["secret"])
+    network = train_network(shown, secret)
+
+    def share(kind: int | None) -> float:
+        texts = [made_up_text(rng, kind) for _ in range(300)]
+        return sum(bool((network.probability([one["shown"] for one in find_candidates(text, [])]) >= network.threshold).any())
+                   for text in texts) / len(texts)
+    assert share(hidden) >= 0.8
+    assert share(None) <= 0.02
