@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
-from merchlake.llm import contamination, lines, passages, search, simhash
+from merchlake.llm import contamination, lines, passages, search, simhash, tables
 from merchlake.llm.pages import main_text
 
 SCHEMA = "doc_id long, text string, id string, words int, fingerprint string, lines string"
@@ -159,6 +161,15 @@ def test_search_equals_scoring_every_document(spark, monkeypatch):
         assert got[query] == [(i, -score) for score, i in best]
 
 
+def test_search_reads_one_part_of_the_index_at_a_time(spark, monkeypatch, scratch):
+    monkeypatch.setattr(tables, "fresh_folder", lambda _, label: f"{scratch}/{label}")
+    # One word fills a whole part of the index.
+    docs = spark.range(3).coalesce(1).selectExpr("id AS doc_id", f"repeat('a', {search.SHARD} + id) AS text")
+    assert search.search_top_k(docs, docs).count() == 3
+    parts = [pq.read_metadata(path).num_rows for path in glob.glob(f"{scratch}/search/shards/*.parquet")]
+    assert parts == [1, 1, 1]
+
+
 @pytest.mark.parametrize("operator", [passages.remove_repeated_passages, lines.remove_repeated_lines,
                                       simhash.link_near_duplicates])
 def test_empty_tables_give_empty_results(documents, operator):
