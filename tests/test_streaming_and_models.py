@@ -146,3 +146,18 @@ def test_weeks_of_cover_against_direct_computation(spark, odd_folder):
             assert abs(row["weeks_of_cover"] - cover) < 1e-6
             expected = "at_risk" if cover < 2 else "overstock" if cover > 26 else "healthy"
             assert row["cover_status"] == expected
+
+
+def test_clustering_computes_the_customer_features_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        calls.add(1)
+        return float(value)
+
+    features = spark.range(40).select(F.col("id").alias("customer_id"), *(
+        counted("id").alias(name) if name == "monetary" else (F.col("id") % 3).cast("double").alias(name)
+        for name in models.SEGMENT_FEATURES))
+    assert len(models.customer_segments(features, k=2).collect()) == 40
+    assert calls.value == 40
