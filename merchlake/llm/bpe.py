@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.llm.tables import read_table
+from merchlake.llm.tables import read_table, text_chunks
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The published split pattern of the vocabulary; no token crosses its matches.
@@ -135,6 +135,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def both_ways(encoder: BytePairEncoder, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Packed token ids of texts and the bytes decoded from them, in small pieces.
+
+    A batch can hold tens of megabytes of text; its ids, decoded bytes and their copies would
+    take several times as much at once.
+    """
+    for column in batches:
+        for piece in text_chunks(iter([pa.RecordBatch.from_arrays([column, column], ["id", "text"])])):
+            ids = [encoder.encode(text.as_py() or "") for text in piece.column(1)]
+            yield pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array([decode(encoder.tokens, one) for one in ids], pa.binary())],
+                ["ids", "decoded"])
+
+
 class SparkTokenizer:
     """Column functions over one vocabulary, which is sent to each executor once."""
 
@@ -173,16 +187,12 @@ class SparkTokenizer:
 
         One worker does both, which needs half the memory of two separate columns.
         """
-        encoder, tokens = self.encoder, self.tokens
+        encoder = self.encoder
 
         @F.arrow_udf("ids binary, decoded binary")
-        def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                ids = [encoder.value.encode(text.as_py() or "") for text in texts]
-                yield pa.StructArray.from_arrays(
-                    [pa.array(ids, pa.binary()), pa.array([decode(tokens.value, one) for one in ids], pa.binary())],
-                    ["ids", "decoded"])
-        return both_ways(text)
+        def round_trips(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from both_ways(encoder.value, batches)
+        return round_trips(text)
 
 
 def tokenization_report(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -118,3 +119,11 @@ def test_language_models_equal_plain_counts_of_every_word(spark, monkeypatch):
             assert abs(row[name] - loss / (len(text) - 1)) < 1e-9
     score = {row["doc_id"]: row["difference"] for row in rows}
     assert max(score[i] for i in range(61, 120, 2)) < min(score[i] for i in range(60, 120, 2))
+
+
+def test_long_batches_are_encoded_in_pieces():
+    encoder = bpe.BytePairEncoder({bytes([i]): i for i in range(256)})
+    texts = ["ab " * 200_000, None, "", "é " * 200_000, "cd " * 300_000]
+    pieces = list(bpe.both_ways(encoder, iter([pa.array(texts)])))
+    assert len(pieces) > 1
+    assert [row["decoded"].decode() for piece in pieces for row in piece.to_pylist()] == [text or "" for text in texts]
