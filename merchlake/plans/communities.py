@@ -5,27 +5,58 @@ neighbouring group that raises the modularity most: the share of links inside gr
 products as popular would have by chance. Once nobody gains by moving, each group becomes one
 node and the search goes on between groups, until no merger pays.
 
-All products decide at once, so in each pass only half of those that want to move do: otherwise
-two products could swap groups for ever. Every pass is a few joins and sums over the links, which
-stay distributed; only the number of products that want to move reaches the driver.
+All products decide at once, and moves that pay one by one can do harm together: two products
+could swap groups for ever, or many crowd into one. So in each pass half of the groups only lose
+products and the others only gain them, and a product moves only if that still pays after all who
+go before it. The modularity then rises with every move, and the search ends. Every pass is a few
+joins and sums over the links, which stay distributed; only whether a product wants to move
+reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchlake.session import shared_dir
+from merchlake.operators.merge import remove_superseded, write_version
+from merchlake.session import fresh_folder
 
 WHOLE = "decimal(19,0)"
 
 
-def _regroup(links: DataFrame) -> tuple[DataFrame, bool]:
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back.
+
+    The next pass then plans with the true size of the table. A checkpoint would keep the size
+    estimated from all passes before it, a number whose digits multiply with every pass.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, path))
+
+
+def _harmless(turn: int) -> Column:
+    """Whether a node that wants to move from group ``own`` to ``target`` does so in this turn.
+
+    Those before it make its new group larger and its old one smaller, which both lower its ``rise``.
+    """
+    def loses(group: str) -> Column:
+        return F.pmod(F.xxhash64(group, F.lit(turn)), F.lit(2)) == 0
+
+    ready = F.col("wants") & loses("own") & ~loses("target")
+
+    def before(group: str) -> Column:
+        # Nodes that stay are dealt out one by one: a large group fills no task.
+        queue = Window.partitionBy(ready, F.when(ready, F.col(group)).otherwise(F.col("node")))
+        return F.coalesce(F.sum("degree").over(queue.orderBy(F.desc("rise"), "node").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    return ready & (F.col("rise") > F.col("degree").cast(WHOLE) * (before("own") + before("target")).cast(WHOLE))
+
+
+def _regroup(links: DataFrame, path: str) -> tuple[DataFrame, bool]:
     """The group of each node once no node gains by moving, and whether any moved.
 
-    ``links`` holds (a, b, weight) in both directions.
+    ``links`` holds (a, b, weight) in both directions. Each pass is stored below ``path``.
     """
-    degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree")).checkpoint()
+    degrees = _stored(links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree")), f"{path}/degrees")
     total = F.lit(degrees.agg(F.sum("degree")).first()[0] or 0).cast(WHOLE)
     others = links.filter("a <> b")
     groups = degrees.select("node", "degree", F.col("node").alias("group"), F.lit(True).alias("wants"))
@@ -42,10 +73,10 @@ def _regroup(links: DataFrame) -> tuple[DataFrame, bool]:
         best = (near.join(groups.select("node", "degree", F.col("group").alias("own")), "node").withColumn("gain", gain)
                 .groupBy("node", "degree", "own").agg(F.max(F.struct("gain", (-F.col("group")).alias("least"))).alias("best"),
                                                       F.max(F.when(here, F.col("gain"))).alias("stay")))
-        wants = F.col("best.gain") > F.col("stay")
-        moves = wants & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0)
-        groups = best.select("node", "degree", F.when(moves, -F.col("best.least")).otherwise(F.col("own")).alias("group"),
-                             wants.alias("wants")).checkpoint()
+        rise = F.col("best.gain") - F.col("stay")
+        asked = best.select("node", "degree", "own", (-F.col("best.least")).alias("target"), rise.alias("rise"), (rise > 0).alias("wants"))
+        groups = _stored(asked.select("node", "degree", F.when(_harmless(turn), F.col("target")).otherwise(F.col("own")).alias("group"),
+                                      "wants"), f"{path}/groups")
         if groups.filter("wants").isEmpty():
             return groups.select("node", "group"), turn > 0
         turn += 1
@@ -57,15 +88,17 @@ def product_communities(pairs: DataFrame) -> DataFrame:
     ``community_id`` is the smallest product of the community, ``community_size`` its number
     of products. Products without a chain of links between them are never in one community.
     """
-    shared_dir(pairs.sparkSession)
-    one_way = pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b"), F.col("pair_orders").alias("weight")).checkpoint()
+    path = fresh_folder(pairs.sparkSession, "communities")
+    one_way = _stored(pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b"), F.col("pair_orders").alias("weight")), f"{path}/links")
     links = one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
     found = links.select(F.col("a").alias("product_id"), F.col("a").alias("node")).distinct()
     moved = True
     while moved:
-        groups, moved = _regroup(links)
-        found = found.join(groups, "node").select("product_id", F.col("group").alias("node")).checkpoint()
-        links = (links.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
-                 .groupBy(F.col("group_a").alias("a"), F.col("group_b").alias("b")).agg(F.sum("weight").alias("weight")).checkpoint())
+        groups, moved = _regroup(links, path)
+        found = _stored(found.join(groups, "node").select("product_id", F.col("group").alias("node")), f"{path}/found")
+        links = _stored(links.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
+                        .groupBy(F.col("group_a").alias("a"), F.col("group_b").alias("b")).agg(F.sum("weight").alias("weight")), f"{path}/links")
+        for table in ("degrees", "groups", "found", "links"):
+            remove_superseded(pairs.sparkSession, f"{path}/{table}")
     named = found.groupBy("node").agg(F.min("product_id").alias("community_id"), F.count("*").alias("community_size"))
     return found.join(named, "node").select("product_id", "community_id", "community_size")

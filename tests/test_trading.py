@@ -72,3 +72,10 @@ def test_communities_beat_brands(spark, data_root):
     brands = defaultdict(int, {row["product_id"]: row["brand_id"] or 0 for row in jobs.staged(spark, folder, "products").collect()})
     assert found.keys() == {product for link in links for product in link[:2]}
     assert modularity(links, found) >= max(0, 0.95 * modularity(links, brands))
+
+
+def test_passes_do_not_inflate_the_plan(spark):
+    # A chain of products takes many passes; each must be planned from its table alone.
+    found = communities.product_communities(spark.createDataFrame([(n, n + 1, 5) for n in range(40)], PAIRS))
+    assert len(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 30
+    assert found.count() == 41
