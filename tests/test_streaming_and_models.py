@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from merchlake import jobs
@@ -161,3 +163,18 @@ def test_clustering_computes_the_customer_features_once(spark):
         for name in models.SEGMENT_FEATURES))
     assert len(models.customer_segments(features, k=2).collect()) == 40
     assert calls.value == 40
+
+
+def test_best_new_products_match_a_full_comparison():
+    rng = np.random.default_rng(5)
+    wishes, factors = rng.random((300, 4), "float32"), rng.random((20_000, 4), "float32")
+    bought = [rng.choice(20_000, size, replace=False) for size in rng.integers(1, 400, 300)]
+    bought[0] = np.argsort(-(factors @ wishes[0]))[:50]
+    found = models._best_new(10)(pd.DataFrame({"id": range(300), "features": list(wishes), "bought": bought}),
+                                 pd.DataFrame({"id": range(20_000), "features": list(factors)}))
+    scores = wishes @ factors.T
+    for user, items in enumerate(bought):
+        scores[user, items] = -1
+    best = -np.sort(-scores, axis=1)[:, :10]
+    assert np.allclose(found.sort_values(["user", "score"], ascending=[True, False])["score"].to_numpy().reshape(300, 10), best)
+    assert np.allclose(scores[found["user"], found["item"]], found["score"]) and not found.duplicated(["user", "item"]).any()
