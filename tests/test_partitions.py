@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from merchlake import jobs
 from merchlake.operators import partitions
+from merchlake.operators.versions import latest_by
 
 
 def plan_of(df) -> str:
@@ -27,3 +28,16 @@ def test_sales_facts_group_lines_in_partitions_of_bounded_size(spark, small_fold
     facts = jobs.daily_sales_of(spark, small_folder)
     assert "REPARTITION_BY_NUM" in plan_of(facts)
     assert sorted(map(str, facts.collect())) == expected
+
+
+def test_current_versions_of_large_tables_do_not_move_their_marks_again(spark):
+    rows = spark.createDataFrame([(i % 700, i % 3, f"v{i % 3}") for i in range(4200)], "id int, loaded_at int, value string")
+    latest = latest_by(partitions.spread(rows, "id", rows=100), ["id"])
+    assert sorted(map(tuple, latest.collect())) == [(i, 2, "v2") for i in range(700)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(latest_by(partitions.spread(rows, "id", rows=100), ["id"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
