@@ -68,3 +68,14 @@ def test_near_names_equal_those_of_all_pairs(spark, data_root):
     expected = plain_pairs(names)
     assert len(found) == len(rows) and found.items() <= expected.items()
     assert len(found) >= 0.9 * len(expected) and {pair for pair in expected if pair[0] == pair[1]} <= found.keys()
+
+
+def test_names_are_hashed_once_and_compared_in_many_tasks(spark, monkeypatch):
+    products = spark.createDataFrame([(f"Linen Shirt {i % 40}",) for i in range(60)], "product_name string")
+    whole = sorted(map(tuple, catalogue.catalogue_near_duplicates(products).collect()))
+    assert len(whole) > 20 and len({row[:2] for row in whole}) == len(whole)
+    monkeypatch.setattr(catalogue, "TASK_NAMES", 4)
+    cut = catalogue.catalogue_near_duplicates(products)
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "xxhash64" in line]
+    assert "RepartitionByExpression" in plan and sorted(map(tuple, cut.collect())) == whole
